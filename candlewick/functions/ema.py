@@ -17,6 +17,9 @@ the numerator is built from two window passes in O(1) work per row:
 ``beta^-q`` stays far below the double range for every span >= 2, and the
 scaled terms keep one sign for positive inputs, so the result agrees with the
 direct sum to about 1e-15 relative.
+
+Both window passes sort by ``(series, block, row)``; other trailing windows
+of the same series that order by ``(block, row)`` reuse that sort.
 """
 
 from __future__ import annotations
@@ -45,7 +48,8 @@ def ema_block_length(span: float) -> int:
     return max(1, math.ceil(math.log(_NEGLIGIBLE) / math.log(beta)))
 
 
-def _block_length_for(spans: Sequence[float]) -> int:
+def block_length_for(spans: Sequence[float]) -> int:
+    """One block length valid for all ``spans`` (long enough, and no overflow)."""
     block = max(ema_block_length(s) for s in spans)
     for s in spans:
         beta = ema_beta(s)
@@ -54,42 +58,44 @@ def _block_length_for(spans: Sequence[float]) -> int:
     return block
 
 
+def block_of(index: str | Column, block: int) -> Column:
+    i = F.col(index) if isinstance(index, str) else index
+    return F.floor(i / F.lit(block))
+
+
+def _value(v: str | Column) -> Column:
+    return F.col(v) if isinstance(v, str) else v
+
+
 def with_adjusted_ema(
     df: DataFrame,
     specs: Sequence[tuple[str, str | Column, float]],
     keys: Sequence[str],
     index: str,
+    block_col: str,
+    block: int,
 ) -> DataFrame:
     """Add one adjusted-EMA column per ``(name, value, span)``.
 
     ``index`` is a 0-based, gap-free row number within each series of
-    ``keys``.  Values must be non-null (clean bars and their derivatives are).
+    ``keys`` and ``block_col`` is ``floor(index / block)`` with ``block`` from
+    ``block_length_for`` over (at least) these spans.  Values must be non-null.
     """
-    spans = [s for _, _, s in specs]
-    block = _block_length_for(spans)
-    blk, pos = "__ema_block", "__ema_pos"
     i = F.col(index)
-    out = df.withColumn(blk, F.floor(i / F.lit(block))).withColumn(pos, i - F.col(blk) * F.lit(block))
-    in_block = Window.partitionBy(*keys, blk).orderBy(index).rowsBetween(Window.unboundedPreceding, 0)
-    prev_block = Window.partitionBy(*keys).orderBy(blk).rangeBetween(-1, -1)
-    q = F.col(pos)
-    locals_ = {}
+    pos = i - F.col(block_col) * F.lit(block)
+    in_block = Window.partitionBy(*keys, block_col).orderBy(index).rowsBetween(Window.unboundedPreceding, 0)
+    prev_block = Window.partitionBy(*keys).orderBy(block_col).rangeBetween(-1, -1)
+    local = []
     for name, value, span in specs:
-        beta = ema_beta(span)
-        value = F.col(value) if isinstance(value, str) else value
-        scaled = value * F.pow(F.lit(beta), -q)
-        locals_[name] = F.sum(scaled).over(in_block) * F.pow(F.lit(beta), q)
-    out = out.select("*", *[c.alias(f"__ema_local_{n}") for n, c in locals_.items()])
+        beta = F.lit(ema_beta(span))
+        local.append((F.sum(_value(value) * F.pow(beta, -pos)).over(in_block) * F.pow(beta, pos)).alias(f"__ema_local_{name}"))
+    out = df.select("*", *local)
     carried = []
     for name, _, span in specs:
         beta = ema_beta(span)
-        local = F.col(f"__ema_local_{name}")
-        prev_end = F.max(F.when(q == F.lit(block - 1), local)).over(prev_block)
-        numerator = local + F.coalesce(prev_end * F.pow(F.lit(beta), q + 1), F.lit(0.0))
-        if beta > 0.0:
-            weight = (F.lit(1.0) - F.pow(F.lit(beta), i + 1)) / F.lit(1.0 - beta)
-        else:
-            weight = F.lit(1.0)
+        loc = F.col(f"__ema_local_{name}")
+        prev_end = F.max(F.when(pos == F.lit(block - 1), loc)).over(prev_block)
+        numerator = loc + F.coalesce(prev_end * F.pow(F.lit(beta), pos + 1), F.lit(0.0))
+        weight = (F.lit(1.0) - F.pow(F.lit(beta), i + 1)) / F.lit(1.0 - beta) if beta > 0.0 else F.lit(1.0)
         carried.append((numerator / weight).alias(name))
-    out = out.select("*", *carried)
-    return out.drop(blk, pos, *[f"__ema_local_{n}" for n, _, _ in specs])
+    return out.select(*df.columns, *carried)

@@ -1,9 +1,10 @@
 """The eighteen technical indicators, as window stages over each series.
 
 Windows count rows, not time: gaps are neither filled nor detected, and a
-trailing statistic is NULL until its whole frame holds values.  All frames
-partition by the series key and order by bar time, so Spark plans one
-exchange on the key and only local sorts after it.
+trailing statistic is NULL until its whole frame holds values.  Every frame
+partitions by the series key.  After one row numbering by bar time, all
+frames order by ``(ema block, row)`` so Spark sorts each partition once more
+and evaluates the rest of the stages on that order.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from candlewick import BAR_VALUES, INDICATORS, SERIES_KEYS
 from candlewick.functions.columns import finite_or_null, full_window, safe_div
-from candlewick.functions.ema import with_adjusted_ema
+from candlewick.functions.ema import block_length_for, block_of, with_adjusted_ema
 
 SMA_PERIODS = (5, 20, 50)
 ROC_PERIODS = (5, 20)
@@ -27,10 +28,8 @@ VOLUME_PERIOD = 20
 MACD_FAST, MACD_SLOW, MACD_SIGNAL = 12, 26, 9
 
 ROW_INDEX = "__row"
-
-
-def _trailing(keys: Sequence[str], n: int):
-    return Window.partitionBy(*keys).orderBy(ROW_INDEX).rowsBetween(-(n - 1), 0)
+BLOCK = "__block"
+EMA_BLOCK = block_length_for((MACD_FAST, MACD_SLOW, MACD_SIGNAL))
 
 
 def with_indicators(bars: DataFrame, keys: Sequence[str] = SERIES_KEYS, time_col: str = "open_time") -> DataFrame:
@@ -41,59 +40,66 @@ def with_indicators(bars: DataFrame, keys: Sequence[str] = SERIES_KEYS, time_col
     every non-finite result is NULL.
     """
     keys = list(keys)
+    base = list(bars.columns)
     by_time = Window.partitionBy(*keys).orderBy(time_col)
-    by_row = Window.partitionBy(*keys).orderBy(ROW_INDEX)
+    order = Window.partitionBy(*keys).orderBy(BLOCK, ROW_INDEX)
+
+    def trailing(n: int):
+        return order.rowsBetween(-(n - 1), 0)
+
     c, h, lo, v = F.col("close"), F.col("high"), F.col("low"), F.col("volume")
 
-    df = bars.withColumn(ROW_INDEX, F.row_number().over(by_time) - 1)
+    numbered = bars.withColumn(ROW_INDEX, F.row_number().over(by_time) - 1)
+    df = numbered.withColumn(BLOCK, block_of(ROW_INDEX, EMA_BLOCK))
 
-    # Stage 1: row-local and lagged inputs.
-    prev_close = F.lag(c, 1).over(by_row)
-    delta = c - prev_close
+    # Stage 1: lagged inputs.
+    prev_close = F.lag(c, 1).over(order)
+    df = df.select(
+        "*",
+        prev_close.alias("__pc"),
+        (h - F.lag(h, 1).over(order)).alias("__up"),
+        (F.lag(lo, 1).over(order) - lo).alias("__down"),
+        *[F.lag(c, n).over(order).alias(f"__c{n}") for n in ROC_PERIODS],
+    )
+    pc, up, down = F.col("__pc"), F.col("__up"), F.col("__down")
+    delta = c - pc
     df = df.select(
         "*",
-        prev_close.alias("__prev_close"),
         F.when(delta > 0, delta).otherwise(F.lit(0.0)).alias("__gain"),
         F.when(delta < 0, -delta).otherwise(F.lit(0.0)).alias("__loss"),
-        (h - F.lag(h, 1).over(by_row)).alias("__up"),
-        (F.lag(lo, 1).over(by_row) - lo).alias("__down"),
-        *[F.lag(c, n).over(by_row).alias(f"__close_lag_{n}") for n in ROC_PERIODS],
+        F.greatest(h - lo, F.abs(h - pc), F.abs(lo - pc)).alias("__tr"),
+        F.when(up < 0, F.lit(0.0)).otherwise(up).alias("__dmp"),
+        F.when(down < 0, F.lit(0.0)).otherwise(down).alias("__dmm"),
     )
-    pc = F.col("__prev_close")
-    true_range = F.greatest(h - lo, F.abs(h - pc), F.abs(lo - pc))
-    df = df.withColumn("__tr", true_range)
-    df = df.withColumn("__dm_plus", F.when(F.col("__up") < 0, F.lit(0.0)).otherwise(F.col("__up")))
-    df = df.withColumn("__dm_minus", F.when(F.col("__down") < 0, F.lit(0.0)).otherwise(F.col("__down")))
 
     # Stage 2: trailing means and the two long EMAs.
-    df = with_adjusted_ema(df, [("__ema_fast", "close", MACD_FAST), ("__ema_slow", "close", MACD_SLOW)], keys, ROW_INDEX)
-    w_bb = _trailing(keys, BOLLINGER_PERIOD)
-    w_rsi = _trailing(keys, RSI_PERIOD)
-    w_atr = _trailing(keys, ATR_PERIOD)
-    w_adx = _trailing(keys, ADX_PERIOD)
+    df = with_adjusted_ema(
+        df, [("__ema_fast", "close", MACD_FAST), ("__ema_slow", "close", MACD_SLOW)], keys, ROW_INDEX, BLOCK, EMA_BLOCK
+    )
     df = df.select(
         "*",
-        *[full_window(F.avg, c, _trailing(keys, n), n).alias(f"__sma_{n}") for n in SMA_PERIODS],
-        full_window(F.stddev_samp, c, w_bb, BOLLINGER_PERIOD).alias("__std_20"),
-        full_window(F.avg, v, _trailing(keys, VOLUME_PERIOD), VOLUME_PERIOD).alias("__vol_mean"),
-        full_window(F.avg, "__gain", w_rsi, RSI_PERIOD).alias("__avg_gain"),
-        full_window(F.avg, "__loss", w_rsi, RSI_PERIOD).alias("__avg_loss"),
-        full_window(F.avg, "__tr", w_atr, ATR_PERIOD).alias("__atr"),
-        full_window(F.avg, "__dm_plus", w_adx, ADX_PERIOD).alias("__mean_dm_plus"),
-        full_window(F.avg, "__dm_minus", w_adx, ADX_PERIOD).alias("__mean_dm_minus"),
+        *[full_window(F.avg, c, trailing(n), n).alias(f"__sma{n}") for n in SMA_PERIODS],
+        full_window(F.stddev_samp, c, trailing(BOLLINGER_PERIOD), BOLLINGER_PERIOD).alias("__sd20"),
+        full_window(F.avg, v, trailing(VOLUME_PERIOD), VOLUME_PERIOD).alias("__vm20"),
+        full_window(F.avg, "__gain", trailing(RSI_PERIOD), RSI_PERIOD).alias("__ag"),
+        full_window(F.avg, "__loss", trailing(RSI_PERIOD), RSI_PERIOD).alias("__al"),
+        full_window(F.avg, "__tr", trailing(ATR_PERIOD), ATR_PERIOD).alias("__atr"),
+        full_window(F.avg, "__dmp", trailing(ADX_PERIOD), ADX_PERIOD).alias("__mdp"),
+        full_window(F.avg, "__dmm", trailing(ADX_PERIOD), ADX_PERIOD).alias("__mdm"),
         (F.col("__ema_fast") - F.col("__ema_slow")).alias("__macd"),
     )
-    di_plus = F.lit(100.0) * safe_div("__mean_dm_plus", "__atr")
-    di_minus = F.lit(100.0) * safe_div("__mean_dm_minus", "__atr")
-    df = df.withColumn("__dx", finite_or_null(F.lit(100.0) * safe_div(F.abs(di_plus - di_minus), di_plus + di_minus)))
-
-    # Stage 3: statistics of statistics (ADX, MACD signal line).
-    df = with_adjusted_ema(df, [("__macd_signal", "__macd", MACD_SIGNAL)], keys, ROW_INDEX)
-    df = df.withColumn("__adx", full_window(F.avg, "__dx", w_adx, ADX_PERIOD))
-
-    sma = {n: F.col(f"__sma_{n}") for n in SMA_PERIODS}
-    m20, s20 = F.col("__sma_20"), F.col("__std_20")
-    g, l_ = F.col("__avg_gain"), F.col("__avg_loss")
+    di_plus = F.lit(100.0) * safe_div("__mdp", "__atr")
+    di_minus = F.lit(100.0) * safe_div("__mdm", "__atr")
+    dx = finite_or_null(F.lit(100.0) * safe_div(F.abs(di_plus - di_minus), di_plus + di_minus))
+    df = df.select("*", dx.alias("__dx"))
+
+    # Stage 3: statistics of statistics (MACD signal line, ADX).
+    df = with_adjusted_ema(df, [("__macd_signal", "__macd", MACD_SIGNAL)], keys, ROW_INDEX, BLOCK, EMA_BLOCK)
+    adx = full_window(F.avg, "__dx", trailing(ADX_PERIOD), ADX_PERIOD)
+
+    sma = {n: F.col(f"__sma{n}") for n in SMA_PERIODS}
+    m20, s20 = F.col("__sma20"), F.col("__sd20")
+    g, l_ = F.col("__ag"), F.col("__al")
     values = {
         "returns": safe_div(c, pc) - F.lit(1.0),
         "log_returns": F.log(safe_div(c, pc)),
@@ -108,13 +114,12 @@ def with_indicators(bars: DataFrame, keys: Sequence[str] = SERIES_KEYS, time_col
         "macd": F.col("__macd"),
         "macd_signal": F.col("__macd_signal"),
         "bb_position": safe_div(c - m20 + F.lit(2.0) * s20, F.lit(4.0) * s20),
-        "volume_ratio": safe_div(v, F.col("__vol_mean")),
+        "volume_ratio": safe_div(v, F.col("__vm20")),
         "atr": F.col("__atr"),
-        "adx": F.col("__adx"),
-        "roc_5": (safe_div(c, F.col("__close_lag_5")) - F.lit(1.0)) * F.lit(100.0),
-        "roc_20": (safe_div(c, F.col("__close_lag_20")) - F.lit(1.0)) * F.lit(100.0),
+        "adx": adx,
+        "roc_5": (safe_div(c, F.col("__c5")) - F.lit(1.0)) * F.lit(100.0),
+        "roc_20": (safe_div(c, F.col("__c20")) - F.lit(1.0)) * F.lit(100.0),
     }
-    base = [x for x in bars.columns]
     return df.select(*base, *[finite_or_null(values[name]).alias(name) for name in INDICATORS])
 
 
