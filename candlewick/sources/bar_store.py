@@ -1,0 +1,121 @@
+"""A stored clean-bars table that batches of raw arrivals are merged into.
+
+The store keeps, per bar key, the latest arrival seen so far together with
+its ``ingest_seq`` and whether it is valid; the clean table is the valid
+subset.  Keeping invalid latest arrivals (tombstones) is what makes a merge
+equal to cleaning all arrivals at once: a later batch can only replace a bar
+with a larger ``ingest_seq``, and an invalid last arrival hides the key.
+
+Each merge writes a new snapshot folder and then commits it by creating a
+new, numbered commit file (create-only, so it is atomic on the usual file
+systems).  Readers use the highest commit.  A stop before the commit leaves
+the previous snapshot current; rerunning the same batch gives the same
+table, because the merge keeps the maximum ``ingest_seq`` per key.
+"""
+
+from __future__ import annotations
+
+import json
+import posixpath
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from candlewick import BAR_VALUES, SERIES_KEYS
+from candlewick.functions.columns import all_positive
+from candlewick.sources.bar_feed import BAR_KEY, CLEAN_BAR_COLUMNS, last_arrival
+
+STATE_COLUMNS = (*BAR_KEY, *BAR_VALUES, "ingest_seq", "valid")
+STATE_SCHEMA = (
+    "symbol string, timeframe string, open_time timestamp, open double, high double, low double, "
+    "close double, volume double, ingest_seq bigint, valid boolean"
+)
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
+
+
+def _write_new_file(spark: SparkSession, path: str, text: str) -> bool:
+    """Create ``path`` with ``text``; False if it already exists (another writer committed)."""
+    fs, p, jvm = _fs(spark, path)
+    tmp = jvm.org.apache.hadoop.fs.Path(path + ".tmp")
+    out = fs.create(tmp, True)
+    out.write(bytearray(text.encode("utf-8")))
+    out.close()
+    if fs.exists(p):
+        fs.delete(tmp, False)
+        return False
+    return bool(fs.rename(tmp, p))
+
+
+def _read_file(spark: SparkSession, path: str) -> str:
+    fs, p, jvm = _fs(spark, path)
+    stream = fs.open(p)
+    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
+    lines = []
+    line = reader.readLine()
+    while line is not None:
+        lines.append(line)
+        line = reader.readLine()
+    reader.close()
+    return "\n".join(lines)
+
+
+def _commits(spark: SparkSession, root: str) -> list[int]:
+    fs, p, _ = _fs(spark, posixpath.join(root, "_commits"))
+    if not fs.exists(p):
+        return []
+    names = [s.getPath().getName() for s in fs.listStatus(p)]
+    return sorted(int(n.split(".")[0]) for n in names if n.endswith(".json") and n.split(".")[0].isdigit())
+
+
+def current_commit(spark: SparkSession, root: str) -> dict | None:
+    versions = _commits(spark, root)
+    if not versions:
+        return None
+    return json.loads(_read_file(spark, posixpath.join(root, "_commits", f"{versions[-1]:08d}.json")))
+
+
+def latest_state(feed: DataFrame) -> DataFrame:
+    """Latest arrival per bar key with its sequence number and validity."""
+    latest = last_arrival(feed.select(*BAR_KEY, *BAR_VALUES, "ingest_seq").repartition(*SERIES_KEYS))
+    return latest.withColumn("valid", all_positive(BAR_VALUES)).select(*STATE_COLUMNS)
+
+
+def read_state(spark: SparkSession, root: str) -> DataFrame | None:
+    commit = current_commit(spark, root)
+    if commit is None:
+        return None
+    return spark.read.schema(STATE_SCHEMA).parquet(commit["snapshot"]).select(*STATE_COLUMNS)
+
+
+def read_clean(spark: SparkSession, root: str) -> DataFrame:
+    state = read_state(spark, root)
+    if state is None:
+        raise FileNotFoundError(f"no committed bars table under {root}")
+    return state.filter("valid").select(*CLEAN_BAR_COLUMNS)
+
+
+def merge_batch(spark: SparkSession, root: str, batch: DataFrame) -> dict:
+    """Merge raw arrivals ``batch`` into the store at ``root`` and commit a new snapshot."""
+    previous = current_commit(spark, root)
+    version = (previous["version"] + 1) if previous else 1
+    incoming = latest_state(batch)
+    stored = read_state(spark, root)
+    merged = incoming if stored is None else last_arrival(stored.unionByName(incoming))
+    snapshot = posixpath.join(root, f"snapshot-{version:08d}")
+    (
+        merged.repartition(*SERIES_KEYS)
+        .sortWithinPartitions(*BAR_KEY)
+        .write.mode("overwrite")
+        .partitionBy("symbol")
+        .parquet(snapshot)
+    )
+    applied = spark.read.schema(STATE_SCHEMA).parquet(snapshot).agg(F.max("ingest_seq")).first()[0]
+    commit = {"version": version, "snapshot": snapshot, "max_ingest_seq": applied}
+    if not _write_new_file(spark, posixpath.join(root, "_commits", f"{version:08d}.json"), json.dumps(commit)):
+        raise RuntimeError(f"commit {version} under {root} was made by another writer")
+    return commit

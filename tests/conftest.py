@@ -79,6 +79,14 @@ def _normalise(df: pd.DataFrame) -> pd.DataFrame:
     return out
 
 
+def _plain(v):
+    if isinstance(v, (list, tuple, np.ndarray)):
+        return [_plain(x) for x in v]
+    if v is None or (isinstance(v, float) and np.isnan(v)) or v is pd.NaT:
+        return None
+    return v
+
+
 def assert_frames_match(actual: pd.DataFrame, expected: pd.DataFrame, key: list[str], rtol: float = 1e-9, atol: float = 1e-9):
     assert list(actual.columns) == list(expected.columns), (list(actual.columns), list(expected.columns))
     assert len(actual) == len(expected), (len(actual), len(expected))
@@ -93,8 +101,8 @@ def assert_frames_match(actual: pd.DataFrame, expected: pd.DataFrame, key: list[
             bad = np.where(~close)[0]
             assert len(bad) == 0, f"column {c}: {len(bad)} mismatches, first rows\n{a.iloc[bad[:5]]}\n{e.iloc[bad[:5]]}"
         else:
-            xs = x.astype(object).where(x.notna(), None).tolist()
-            ys = y.astype(object).where(y.notna(), None).tolist()
+            xs = [_plain(v) for v in x.tolist()]
+            ys = [_plain(v) for v in y.tolist()]
             bad = [i for i, (p, q) in enumerate(zip(xs, ys)) if p != q]
             assert not bad, f"column {c}: {len(bad)} mismatches, first {[(xs[i], ys[i]) for i in bad[:5]]}"
 
