@@ -88,7 +88,7 @@ def harmonic_digamma(n: str | Column) -> Column:
     n = col(n).cast("double")
     euler_gamma = 0.57721566490153286061
     small = F.aggregate(
-        F.sequence(F.lit(1), F.greatest(n.cast("int") - 1, F.lit(1))),
+        F.sequence(F.lit(1), F.least(F.greatest(n.cast("int") - 1, F.lit(1)), F.lit(19))),
         F.lit(0.0),
         lambda acc, k: acc + F.lit(1.0) / k.cast("double"),
     )
