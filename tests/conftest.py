@@ -76,6 +76,8 @@ def _normalise(df: pd.DataFrame) -> pd.DataFrame:
             out[c] = s.astype("datetime64[us]")
         elif s.dtype == object and len(s.dropna()) and hasattr(s.dropna().iloc[0], "as_integer_ratio"):
             out[c] = s.astype("float64")
+        elif s.dtype == object and len(s.dropna()) and type(s.dropna().iloc[0]).__name__ == "date":
+            out[c] = pd.to_datetime(s).astype("datetime64[us]")
     return out
 
 
