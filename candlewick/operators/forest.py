@@ -37,7 +37,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from candlewick.session import broadcast_if_small, iterative_conf
+from candlewick.session import broadcast_if_small, fits_broadcast, iterative_conf
 
 _U_BITS = 1 << 30
 
@@ -156,7 +156,12 @@ def _fit_bagged_trees(train: DataFrame, params: TreeParams, n_features: int) ->
     work = work.withColumn("cnt", count).filter(F.col("cnt") > 0).withColumn("node", F.lit(1).cast("long"))
     levels = []
     work = _materialize(work)
-    features = broadcast_if_small(train.select("gid", "rid", "y", "w", "x", "b"), 500_000)
+    features = train.select("gid", "rid", "y", "w", "x", "b")
+    # Small training tables are broadcast, so re-joining them each use is map-side and
+    # the (row, tree) records need not be cached with their feature arrays.
+    small = fits_broadcast(features, 500_000)
+    if small:
+        features = F.broadcast(features)
     for level in range(params.max_depth + 1):
         rows = work.join(features, ["gid", "rid"], "inner").select(
             *keys,
@@ -167,7 +172,8 @@ def _fit_bagged_trees(train: DataFrame, params: TreeParams, n_features: int) ->
             (F.col("cnt") * F.col("w")).alias("ww"),
             (F.col("cnt") * F.col("w") * F.col("y")).alias("wy"),
         )
-        rows = rows.persist()
+        if not small:
+            rows = rows.persist()
         stats = rows.groupBy(*keys).agg(F.sum("ww").alias("tot_w"), F.sum("wy").alias("tot_wy"), F.count(F.lit(1)).alias("tot_n"))
         if level < params.max_depth:
             open_nodes = stats.filter((F.col("tot_n") >= params.min_split) & (F.col("tot_wy") > 0) & (F.col("tot_wy") < F.col("tot_w")))

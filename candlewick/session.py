@@ -90,4 +90,9 @@ def broadcast_if_small(df, max_rows: int = 2_000_000):
     """
     from pyspark.sql import functions as F
 
-    return F.broadcast(df) if df.count() <= max_rows else df
+    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
+
+
+def fits_broadcast(df, max_rows: int = 2_000_000) -> bool:
+    """Whether ``df`` is small enough (by row count) to be broadcast to every executor."""
+    return df.count() <= max_rows
