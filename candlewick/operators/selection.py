@@ -23,8 +23,8 @@ In one dimension no pairwise comparison is needed:
 Rows are unpivoted to ``(group, feature, x, label)`` so every (group,
 feature) pair is an independent window partition, and all series, folds and
 features are scored in one job.  Ties are broken by a tiny deterministic
-jitter derived from a hash of the row, as the reference estimator breaks
-them with small random noise.
+jitter derived from a hash of the row, as common implementations of this
+estimator break them with small random noise.
 """
 
 from __future__ import annotations

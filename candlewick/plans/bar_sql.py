@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the bar-feed jobs.
+"""Expected-result SQL (DuckDB dialect) for the bar-feed jobs.
 
 Each constant states, over views named after the landed tables, what the
 matching job in ``bar_jobs`` returns.  The tests run both and compare.  The

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the prediction-log evaluation jobs.
+"""Expected-result SQL (DuckDB dialect) for the prediction-log evaluation jobs.
 
 Each constant states what the matching job in ``signal_jobs`` returns, over
 views named after the landed tables.  Exact AUC is written as the pairwise

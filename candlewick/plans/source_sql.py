@@ -1,4 +1,4 @@
-r"""Reference SQL (DuckDB dialect) for the trade, page, CSV and resampling jobs.
+r"""Expected-result SQL (DuckDB dialect) for the trade, page, CSV and resampling jobs.
 
 Each constant states what the matching job in ``source_jobs`` returns, over
 views named after the landed tables.  Indicator and label steps reuse the

@@ -1,4 +1,4 @@
-"""Bar-feed jobs against their reference SQL, on the regular and the odd tables."""
+"""Bar-feed jobs against their expected-result SQL, on the regular and the odd tables."""
 
 from __future__ import annotations
 

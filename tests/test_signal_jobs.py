@@ -1,4 +1,4 @@
-"""Prediction-log evaluation jobs against their reference SQL."""
+"""Prediction-log evaluation jobs against their expected-result SQL."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Trade, page, CSV and resampling jobs against their reference SQL, plus the bar store."""
+"""Trade, page, CSV and resampling jobs against their expected-result SQL, plus the bar store."""
 
 from __future__ import annotations
 
