@@ -61,7 +61,9 @@ def training_tables(
     trainable = trainable_of(spark, tables)
     if only is not None:
         trainable = trainable.join(only.select(*SERIES).distinct(), SERIES, "left_semi")
-    layout = de.feature_layout(selected_features(trainable))
+    # Feature selection and the fold split both read the labelled rows; compute them once.
+    trainable = trainable.persist()
+    layout = de.feature_layout(selected_features(trainable)).persist()
     blocked = fo.with_blocks(trainable)
     rows = de.with_bins(de.with_feature_array(blocked, layout))
     weights = fo.balanced_class_weights(blocked)
