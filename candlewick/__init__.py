@@ -8,6 +8,13 @@ mutual information, extremely randomised trees) are composed from joins,
 windows and grouped aggregates rather than driver-side loops.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
+# Functions sent to executors carry their code, so workers need no copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 SERIES_KEYS = ("symbol", "timeframe")
 BAR_VALUES = ("open", "high", "low", "close", "volume")
 INDICATORS = (

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import posixpath
+import re
+import tempfile
 import uuid
 from contextlib import contextmanager
 
@@ -38,11 +40,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Lineage is cut by writing tables there, so the folder must be visible to
-    every executor.  The library never invents a machine-local fallback.
+    every executor.  Only a session in local mode, where driver and tasks share
+    one machine, gets a temporary folder when none is set.
     """
-    root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if not root and re.fullmatch(r"local(\[[^]]*\])?", spark.sparkContext.master):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="candlewick-"))
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
     return root
