@@ -12,6 +12,7 @@ import zlib
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -97,19 +98,23 @@ def encode(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         v = Vocabulary(**shared.value)
-        lookup, ending, own = v.counts.get, v.ending, v.symbols
+        rank = {word: i for i, word in enumerate(v.counts)}.get
+        # The last entry stands for words that aren't in the table.
+        symbol, count = np.array([*v.counts.values(), (0, 0)], np.int64).T
+        log_count = np.log10(count + SMOOTHING)
         for batch in batches:
             out: list[list] = [[] for _ in names[2:]]
             for text in byte_texts(batch.column(2)):
                 words = text.lower().split()
                 words.append(END)
-                pairs = list(map(lookup, words))
-                tail = [w for w, p in zip(words, pairs) if p is None]
-                known = np.array([p for p in pairs if p is not None], np.int64).reshape(-1, 2)
-                ids = np.array([ending(w) if p is None else p[0] for w, p in zip(words, pairs)], np.uint16)
-                logs = np.log10(known[:, 1] + SMOOTHING)
-                shared_ids = ids[ids >= own].astype(np.int64) - own
-                for column, value in zip(out, (ids.tobytes(), len(words), len(known), logs.sum(), logs[known[:, 0] < own].sum(), v.tail_total[shared_ids].sum(), tail)):
+                found = np.fromiter(map(rank, words, repeat(-1)), np.int64, len(words))
+                ids, missing = symbol[found], np.nonzero(found < 0)[0]
+                tail = [words[i] for i in missing.tolist()]
+                ids[missing] = list(map(v.ending, tail))
+                logs = log_count[found]
+                logs[missing] = 0
+                shares = ids >= v.symbols
+                for column, value in zip(out, (ids.astype(np.uint16).tobytes(), len(words), len(words) - len(tail), logs.sum(), logs[~shares].sum(), v.tail_total[ids[shares] - v.symbols].sum(), tail)):
                     column.append(value)
             kinds = [pa.binary(), pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.float64(), pa.list_(pa.binary())]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), *(pa.array(x, k) for x, k in zip(out, kinds))], names=names)
@@ -146,23 +151,24 @@ def _columns(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarra
     return order, flat, edges
 
 
-def forward(model: Model, flat: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Scaled forward probabilities of each token (states first) and the scale of each token."""
-    alpha, scale = np.ascontiguousarray(model.emit[flat].T), np.empty(len(flat))
+def forward(model: Model, alpha: np.ndarray, edges: np.ndarray) -> np.ndarray:
+    """Turn emissions of each token (states first) into scaled forward probabilities, and return the scales."""
+    scale = np.empty(alpha.shape[1])
     back = np.ascontiguousarray(model.move.T)
     for t, (lo, hi) in enumerate(zip(edges, edges[1:])):
         now = alpha[:, lo:hi]
         now *= back @ alpha[:, edges[t - 1] : edges[t - 1] + hi - lo] if t else model.start[:, None]
         np.add.reduce(now, axis=0, out=scale[lo:hi])
         now /= scale[lo:hi]
-    return alpha, scale
+    return scale
 
 
 def expected_counts(model: Model, texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Baum-Welch statistics of some texts: starts, moves, and emissions by symbol."""
     _, flat, edges = _columns(texts)
-    alpha, scale = forward(model, flat, edges)
     emit = np.ascontiguousarray(model.emit[flat].T)
+    alpha = emit.copy()
+    scale = forward(model, alpha, edges)
     moves = np.zeros_like(model.move)
     later = np.ones((len(model.start), 0))
     for t in range(len(edges) - 2, -1, -1):
@@ -172,8 +178,10 @@ def expected_counts(model: Model, texts: list[np.ndarray]) -> tuple[np.ndarray,
         if n:
             moves += alpha[:, lo : lo + n] @ later.T
             beta[:, :n] = model.move @ later
-        later = emit[:, lo:hi] * beta / scale[lo:hi]
         alpha[:, lo:hi] *= beta
+        beta *= emit[:, lo:hi]
+        beta /= scale[lo:hi]
+        later = beta
     emitted = np.stack([np.bincount(flat, a, len(model.emit)) for a in alpha], axis=1)
     return alpha[:, : edges[1]].sum(axis=1), moves * model.move, emitted
 
@@ -229,7 +237,7 @@ def text_scores(encoded: DataFrame, model: Model) -> DataFrame:
         now = Model(**shared.value)
         for ids, texts in _blocks(batches):
             order, flat, edges = _columns(texts)
-            _, scale = forward(now, flat, edges)
+            scale = forward(now, np.ascontiguousarray(now.emit[flat].T), edges)
             rows = np.arange(len(flat)) - np.repeat(edges[:-1], np.diff(edges))
             logs = np.empty(len(texts))
             logs[order] = np.bincount(rows, np.log10(scale), len(texts))
