@@ -17,8 +17,8 @@ forests; each split maximises Friedman's improvement
 each leaf takes the Newton step ``sum w r / sum w p (1 - p)``.
 
 The model is a node table ``(gid, stage, level, node, feature, thr, value)``;
-stage -1 holds the initial log-odds.  Scoring routes (row, stage) records
-through it in Spark, one join per level.
+stage -1 holds the initial log-odds.  Scoring packs the trees of a group into
+arrays and sends its rows through all of them at once.
 """
 
 from __future__ import annotations
@@ -30,8 +30,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from candlewick.operators.forest import uniform
-from candlewick.session import broadcast_if_small
+from candlewick.operators.forest import leaf_values, uniform
 
 NODE_SCHEMA = "gid bigint, stage int, level int, node bigint, feature int, thr double, value double"
 
@@ -101,7 +100,8 @@ def _boost_group(pdf: pd.DataFrame, params: BoostParams) -> pd.DataFrame:
     w = pdf["w"].to_numpy(dtype=float)
     masks = np.stack(pdf["masks"].to_numpy()).astype(bool)
     edges = _bin_edges(x, bins, params.n_bins)
-    prior = float(np.sum(w * y) / np.sum(w))
+    # A fold with one label keeps odds that can be computed; its trees find nothing to split.
+    prior = float(np.clip(np.sum(w * y) / np.sum(w), 1e-6, 1 - 1e-6))
     f0 = float(np.log(prior / (1.0 - prior)))
     score = np.full(len(y), f0)
     out = [(gid, -1, -1, 0, None, None, f0)]
@@ -144,21 +144,22 @@ def fit_boosting(train: DataFrame, params: BoostParams) -> DataFrame:
 
 
 def predict_raw(nodes: DataFrame, rows: DataFrame, params: BoostParams) -> DataFrame:
-    """Raw score ``f0 + lr * sum of leaf values`` for ``rows`` ``(gid, rid, x)``."""
-    nodes = broadcast_if_small(nodes)
-    init = nodes.filter(F.col("stage") == -1).select("gid", F.col("value").alias("f0"))
-    stages = rows.select("gid", "rid", "x", F.explode(F.sequence(F.lit(0), F.lit(params.n_stages - 1))).alias("stage"))
-    cur = stages.withColumn("node", F.lit(1).cast("long"))
-    for level in range(params.max_depth):
-        splits = nodes.filter(F.col("level") == level).select("gid", "stage", "node", "feature", "thr")
-        j = cur.join(splits, ["gid", "stage", "node"], "left")
-        child = F.col("node") * 2 + (F.element_at("x", F.col("feature") + 1) > F.col("thr")).cast("long")
-        cur = j.withColumn("node", F.when(F.col("feature").isNull(), F.col("node")).otherwise(child)).drop("feature", "thr")
-    leaves = nodes.filter(F.col("level") == params.max_depth).select("gid", "stage", "node", "value")
-    summed = cur.join(leaves, ["gid", "stage", "node"], "left").groupBy("gid", "rid").agg(
-        F.sum(F.coalesce("value", F.lit(0.0))).alias("__s")
-    )
-    return summed.join(init, "gid").select("gid", "rid", (F.col("f0") + F.lit(params.learning_rate) * F.col("__s")).alias("F"))
+    """Raw score ``f0 + lr * sum of leaf values`` for ``rows`` ``(gid, rid, x)``; groups without a model are left out."""
+
+    def run(rows: pd.DataFrame, nodes: pd.DataFrame) -> pd.DataFrame:
+        if rows.empty or nodes.empty:
+            return rows[["gid", "rid"]].head(0).assign(F=0.0)
+        start = nodes.loc[nodes["stage"] == -1, "value"].iloc[0]
+        trees = nodes[nodes["stage"] >= 0]
+        raw = np.full(len(rows), start)
+        if len(trees):
+            arrays = (trees["stage"], trees["node"], trees["feature"].fillna(-1).astype(int), trees["thr"].fillna(0.0), trees["value"].fillna(0.0))
+            for first, leaves in leaf_values(*(a.to_numpy() for a in arrays), np.stack(rows["x"].to_numpy()).astype(float)):
+                raw[first : first + len(leaves)] += params.learning_rate * leaves.sum(axis=1)
+        return pd.DataFrame({"gid": rows["gid"], "rid": rows["rid"], "F": raw})
+
+    kind = rows.schema["rid"].dataType.simpleString()
+    return rows.select("gid", "rid", "x").groupBy("gid").cogroup(nodes.groupBy("gid")).applyInPandas(run, f"gid bigint, rid {kind}, F double")
 
 
 def predict(nodes: DataFrame, rows: DataFrame, params: BoostParams) -> DataFrame:

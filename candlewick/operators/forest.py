@@ -1,48 +1,34 @@
-"""Bagged tree ensembles trained level by level as grouped DataFrame jobs.
-
-One job trains every tree of every group at once (a group is a series and
-fold).  The working set is a table of (group, tree, row, node, bag count)
-records: each training row appears once per tree that sampled it, with a
-Poisson(1) bag count drawn from a hash of (seed, group, tree, row), which is
-the usual large-data stand-in for a bootstrap sample.
-
-Per level:
-
-1. the working set is joined to the training rows for labels, weights and
-   features, and node totals are aggregated;
-2. each node draws its candidate features from a hash;
-3. split search is an aggregation:
-
-   * ``best`` (random forest): weighted class histograms over quantile bins
-     per (node, candidate feature), prefix sums over the bins, and the split
-     with the largest Gini decrease;
-   * ``random`` (extremely randomised trees, Geurts, Ernst and Wehenkel 2006):
-     node minimum and maximum per candidate feature, one hashed uniform cut
-     between them, and the candidate with the largest Gini decrease;
-
-4. rows are routed to the child nodes; nodes without a valid split become
-   leaves holding their weighted positive-class share.
-
-The working set is checkpointed each level, so a lost executor recomputes at
-most one level.  The model is a node table ``(gid, tree, node, feature,
-threshold, p, gain, weight)``; prediction routes (row, tree) records through
-it with one join per level and averages the leaf probabilities.
+"""Bagged tree ensembles, trained as one task per group and block of trees.
+
+A group is a series and fold, bounded by the history of one series; Spark
+spreads groups and blocks of trees over the cluster.  Inside a task all trees of
+the block grow together, level by level, on arrays of (tree, row) records:
+
+* ``best`` (random forest): class histograms over quantile bins for each node
+  and candidate feature, and the cut with the largest Gini decrease;
+* ``random`` (extremely randomised trees, Geurts, Ernst and Wehenkel 2006): one
+  uniform cut per candidate feature between its ends in the node.
+
+Bootstrap samples are drawn from the seed, group and tree over rows in ``rid``
+order, so they can be drawn again to find the rows a tree never saw.  The model
+is a node table ``(gid, tree, node, feature, thr, p, gain, weight)``; nodes are
+numbered from 1, and the children of k are 2k and 2k + 1.
 """
 
 from __future__ import annotations
 
-import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from candlewick.session import broadcast_if_small, fits_broadcast, iterative_conf
-
 _U_BITS = 1 << 30
-
-# Cumulative Poisson(1) probabilities P(K <= k), k = 0.. (bootstrap counts).
-POISSON_CDF = tuple(sum(math.exp(-1.0) / math.factorial(i) for i in range(k + 1)) for k in range(12))
+TREES_PER_TASK = 50
+ROWS_PER_PASS = 4096
+NODE_SCHEMA = "gid bigint, tree int, node bigint, feature int, thr double, p double, gain double, weight double"
 
 
 @dataclass(frozen=True)
@@ -55,6 +41,7 @@ class TreeParams:
     seed: int
     rule: str = "best"
     bootstrap: bool = True
+    balance_bag: bool = False  # weight rows once more by the class balance of each tree's sample
 
 
 def uniform(seed: int, *cols) -> Column:
@@ -62,196 +49,172 @@ def uniform(seed: int, *cols) -> Column:
     return F.pmod(F.xxhash64(F.lit(seed), *cols), F.lit(_U_BITS)).cast("double") / F.lit(float(_U_BITS))
 
 
-def bag_count(seed: int, gid, tree, rid) -> Column:
-    """Poisson(1) draw by inverse CDF of a hashed uniform."""
-    u = uniform(seed, gid, tree, rid)
-    return sum((u >= F.lit(c)).cast("int") for c in POISSON_CDF)
-
-
-def _gini_mass(w: Column, wy: Column) -> Column:
-    """``w * gini`` for a binary node with weight ``w`` and positive weight ``wy``."""
-    return F.when(w > 0, F.lit(2.0) * wy * (w - wy) / w).otherwise(F.lit(0.0))
-
-
-def _candidates(nodes: DataFrame, params: TreeParams, n_features: int) -> DataFrame:
-    k = min(params.n_candidates, n_features)
-    ranked = F.array_sort(
-        F.transform(
-            F.sequence(F.lit(0), F.lit(n_features - 1)),
-            lambda j: F.struct(F.xxhash64(F.lit(params.seed + 7), "gid", "tree", "node", j).alias("h"), j.alias("j")),
-        )
-    )
-    return nodes.withColumn("cands", F.transform(F.slice(ranked, 1, k), lambda s: s["j"]))
-
-
-def _best_histogram_split(rows: DataFrame, nodes: DataFrame, params: TreeParams) -> DataFrame:
-    keys = ["gid", "tree", "node"]
-    picked = rows.join(nodes.select(*keys, "cands", "tot_w", "tot_wy", "tot_n"), keys, "inner")
-    e = picked.select(
-        *keys, "ww", "wy", "tot_w", "tot_wy", "tot_n",
-        F.explode(F.transform("cands", lambda j: F.struct(j.alias("j"), F.element_at("b", j + 1).alias("bin"), F.element_at("x", j + 1).alias("v")))).alias("e"),
-    )
-    hist = e.groupBy(*keys, F.col("e.j").alias("j"), F.col("e.bin").alias("bin")).agg(
-        F.sum("ww").alias("hw"), F.sum("wy").alias("hwy"), F.count(F.lit(1)).alias("hn"),
-        F.min("e.v").alias("vmin"), F.max("e.v").alias("vmax"),
-        F.first("tot_w").alias("tot_w"), F.first("tot_wy").alias("tot_wy"), F.first("tot_n").alias("tot_n"),
-    )
-    w = Window.partitionBy(*keys, "j").orderBy("bin")
-    upto = w.rowsBetween(Window.unboundedPreceding, 0)
-    after = w.rowsBetween(1, Window.unboundedFollowing)
-    cum = hist.select(
-        *keys, "j", "bin", "tot_w", "tot_wy", "tot_n",
-        F.sum("hw").over(upto).alias("left_w"), F.sum("hwy").over(upto).alias("left_wy"), F.sum("hn").over(upto).alias("left_n"),
-        F.max("vmax").over(upto).alias("lmax"), F.min("vmin").over(after).alias("rmin"),
-    )
-    return cum.filter(F.col("rmin").isNotNull()).select(
-        *keys, "j", ((F.col("lmax") + F.col("rmin")) / F.lit(2.0)).alias("thr"), "tot_w", "tot_wy", "tot_n", "left_w", "left_wy", "left_n"
-    )
-
-
-def _random_cut_split(rows: DataFrame, nodes: DataFrame, params: TreeParams) -> DataFrame:
-    keys = ["gid", "tree", "node"]
-    picked = rows.join(nodes.select(*keys, "cands"), keys, "inner")
-    e = picked.select(*keys, "ww", "wy", F.explode(F.transform("cands", lambda j: F.struct(j.alias("j"), F.element_at("x", j + 1).alias("v")))).alias("e"))
-    e = e.select(*keys, "ww", "wy", F.col("e.j").alias("j"), F.col("e.v").alias("v"))
-    ranges = e.groupBy(*keys, "j").agg(F.min("v").alias("lo"), F.max("v").alias("hi")).filter(F.col("hi") > F.col("lo"))
-    cuts = ranges.withColumn(
-        "thr", F.col("lo") + uniform(params.seed + 11, "gid", "tree", "node", "j") * (F.col("hi") - F.col("lo"))
-    ).filter(F.col("thr") < F.col("hi"))
-    left = e.join(cuts.select(*keys, "j", "thr"), [*keys, "j"], "inner").filter(F.col("v") <= F.col("thr"))
-    sums = left.groupBy(*keys, "j").agg(
-        F.first("thr").alias("thr"), F.sum("ww").alias("left_w"), F.sum("wy").alias("left_wy"), F.count(F.lit(1)).alias("left_n")
-    )
-    return sums.join(nodes.select(*keys, "tot_w", "tot_wy", "tot_n"), keys, "inner")
-
-
-def _choose(cands: DataFrame, params: TreeParams) -> DataFrame:
-    keys = ["gid", "tree", "node"]
-    wr, wyr, nr = F.col("tot_w") - F.col("left_w"), F.col("tot_wy") - F.col("left_wy"), F.col("tot_n") - F.col("left_n")
-    gain = _gini_mass(F.col("tot_w"), F.col("tot_wy")) - _gini_mass(F.col("left_w"), F.col("left_wy")) - _gini_mass(wr, wyr)
-    valid = cands.filter((F.col("left_n") >= params.min_leaf) & (nr >= params.min_leaf)).withColumn("gain", gain)
-    w = Window.partitionBy(*keys).orderBy(F.col("gain").desc(), F.col("j"), F.col("thr"))
-    best = valid.filter(F.col("gain") > 1e-12).withColumn("__r", F.row_number().over(w)).filter(F.col("__r") == 1)
-    return best.select(*keys, F.col("j").cast("int").alias("feature"), "thr", "gain")
-
-
-def _materialize(df: DataFrame, checkpoint: bool = False) -> DataFrame:
-    """Cache and compute ``df``; with ``checkpoint`` also cut its lineage (written once, from the cache)."""
-    df = df.persist()
-    df.count()
-    if checkpoint:
-        df = df.checkpoint(eager=True)
-    return df
-
-
-def _fit_bagged_trees(train: DataFrame, params: TreeParams, n_features: int) -> DataFrame:
-    """Fit ``params.n_trees`` trees per group of ``train`` ``(gid, rid, y, w, x, b)``.
-
-    Returns the node table.  ``train`` should be cached by the caller.
-    """
-    keys = ["gid", "tree", "node"]
-    trees = F.explode(F.sequence(F.lit(0), F.lit(params.n_trees - 1))).alias("tree")
-    work = train.select("gid", "rid", trees)
-    count = bag_count(params.seed, "gid", "tree", "rid") if params.bootstrap else F.lit(1)
-    work = work.withColumn("cnt", count).filter(F.col("cnt") > 0).withColumn("node", F.lit(1).cast("long"))
-    levels = []
-    work = _materialize(work)
-    features = train.select("gid", "rid", "y", "w", "x", "b")
-    # Small training tables are broadcast, so re-joining them each use is map-side and
-    # the (row, tree) records need not be cached with their feature arrays.
-    small = fits_broadcast(features, 500_000)
-    if small:
-        features = F.broadcast(features)
+def bag_counts(params: TreeParams, gid: int, tree: int, n: int) -> np.ndarray:
+    """How often each of ``n`` rows is in the sample of a tree."""
+    if not params.bootstrap:
+        return np.ones(n, np.int64)
+    rng = np.random.default_rng([params.seed, gid % 2**63, tree])
+    return np.bincount(rng.integers(0, n, n), minlength=n)
+
+
+def bag_weights(counts: np.ndarray, y: np.ndarray, w: np.ndarray, balance: bool) -> np.ndarray:
+    """Row weights in a tree: count times ``w``, times the balanced weight of the label within the sample."""
+    weights = counts * w
+    if balance:
+        positive = counts[y > 0.5].sum()
+        sizes = np.where(y > 0.5, positive, counts.sum() - positive)
+        classes = int(0 < positive) + int(positive < counts.sum())
+        weights = weights * np.divide(counts.sum(), classes * sizes, out=np.zeros(len(y)), where=sizes > 0)
+    return weights
+
+
+def _gini_mass(w: np.ndarray, wy: np.ndarray) -> np.ndarray:
+    return 2.0 * np.divide(wy * (w - wy), w, out=np.zeros_like(w), where=w > 0)
+
+
+def _bin_middles(x: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Per feature and bin, the value halfway between its rows and those of the next filled bin."""
+    n_bins = int(b.max()) + 1
+    middles = np.full((x.shape[1], n_bins), np.inf)
+    for j in range(x.shape[1]):
+        low, high = np.full(n_bins + 1, np.inf), np.full(n_bins, -np.inf)
+        np.minimum.at(low, b[:, j], x[:, j])
+        np.maximum.at(high, b[:, j], x[:, j])
+        after = np.minimum.accumulate(low[::-1])[::-1][1:]
+        middles[j] = (np.maximum.accumulate(high) + after) / 2
+    return middles
+
+
+def _grow_block(pdf: pd.DataFrame, params: TreeParams) -> pd.DataFrame:
+    """All trees of one block of one group."""
+    pdf = pdf.sort_values("rid")
+    gid, block = int(pdf["gid"].iloc[0]), int(pdf["block"].iloc[0])
+    x, b = np.stack(pdf["x"].to_numpy()).astype(float), np.stack(pdf["b"].to_numpy()).astype(np.int64)
+    y, w = pdf["y"].to_numpy(float), pdf["w"].to_numpy(float)
+    n_features, middles = x.shape[1], _bin_middles(x, b)
+    n_bins, tried = middles.shape[1], min(params.n_candidates, x.shape[1])
+    rng = np.random.default_rng([params.seed, gid % 2**63, params.n_trees + block])
+    trees = range(block * TREES_PER_TASK, min(params.n_trees, (block + 1) * TREES_PER_TASK))
+    parts = []
+    for tree in trees:
+        counts = bag_counts(params, gid, tree, len(y))
+        rows = np.nonzero(counts)[0]
+        parts.append((np.full(len(rows), tree), rows, bag_weights(counts, y, w, params.balance_bag)[rows]))
+    tree, row, ww = (np.concatenate(p) for p in zip(*parts))
+    wy, node, out = ww * y[row], np.ones(len(row), np.int64), []
     for level in range(params.max_depth + 1):
-        rows = work.join(features, ["gid", "rid"], "inner").select(
-            *keys,
-            "rid",
-            "cnt",
-            "x",
-            "b",
-            (F.col("cnt") * F.col("w")).alias("ww"),
-            (F.col("cnt") * F.col("w") * F.col("y")).alias("wy"),
-        )
-        if not small:
-            rows = rows.persist()
-        stats = rows.groupBy(*keys).agg(F.sum("ww").alias("tot_w"), F.sum("wy").alias("tot_wy"), F.count(F.lit(1)).alias("tot_n"))
-        if level < params.max_depth:
-            open_nodes = stats.filter((F.col("tot_n") >= params.min_split) & (F.col("tot_wy") > 0) & (F.col("tot_wy") < F.col("tot_w")))
-            open_nodes = _candidates(open_nodes, params, n_features)
+        ids, at = np.unique((tree << 32) | node, return_inverse=True)
+        size = len(ids)
+        sums = lambda values, keep=slice(None): np.bincount(at[keep], None if values is None else values[keep], size)
+        n, tw, ty = sums(None).astype(float), sums(ww), sums(wy)
+        best, feature, thr = np.full(size, 1e-12), np.full(size, -1), np.full(size, np.nan)
+        open_ = (n >= params.min_split) & (ty > 0) & (ty < tw * (1 - 1e-12)) & (level < params.max_depth)
+        choices = np.argsort(rng.random((size, n_features)), axis=1)[:, :tried]
+        for slot in range(tried if open_.any() else 0):
+            chosen = choices[:, slot]
             if params.rule == "best":
-                cands = _best_histogram_split(rows, open_nodes, params)
+                key = at * n_bins + b[row, chosen[at]]
+                lw, ly, ln = (np.cumsum(np.bincount(key, v, size * n_bins).reshape(size, n_bins), axis=1) for v in (ww, wy, None))
+                cut = middles[chosen]
             else:
-                cands = _random_cut_split(rows, open_nodes, params)
-            node_rows = stats.join(_choose(cands, params), keys, "left")
-        else:
-            node_rows = stats.select(
-                "*",
-                F.lit(None).cast("int").alias("feature"),
-                F.lit(None).cast("double").alias("thr"),
-                F.lit(None).cast("double").alias("gain"),
-            )
-        node_rows = node_rows.select(*keys, "feature", "thr", (F.col("tot_wy") / F.col("tot_w")).alias("p"), "gain", F.col("tot_w").alias("weight"))
-        node_rows = _materialize(node_rows, checkpoint=True)
-        levels.append(node_rows)
-        if level == params.max_depth:
-            rows.unpersist()
+                value = x[row, chosen[at]]
+                low, high = np.full(size, np.inf), np.full(size, -np.inf)
+                np.minimum.at(low, at, value)
+                np.maximum.at(high, at, value)
+                cut = (low + rng.random(size) * (high - low))[:, None]
+                left = value <= cut[at, 0]
+                lw, ly, ln = (sums(v, left)[:, None].astype(float) for v in (ww, wy, None))
+            rw, ry, rn = tw[:, None] - lw, ty[:, None] - ly, n[:, None] - ln
+            gain = _gini_mass(tw, ty)[:, None] - _gini_mass(lw, ly) - _gini_mass(rw, ry)
+            gain[(ln < params.min_leaf) | (rn < params.min_leaf) | ~open_[:, None]] = 0
+            where = np.argmax(gain, axis=1)
+            top = gain[np.arange(size), where]
+            better = top > best
+            best, feature = np.where(better, top, best), np.where(better, chosen, feature)
+            thr = np.where(better, cut[np.arange(size), where], thr)
+        split = feature >= 0
+        out.append(pd.DataFrame({"gid": gid, "tree": ids >> 32, "node": ids & 0xFFFFFFFF, "feature": pd.array(np.where(split, feature, 0), "Int32"), "thr": thr, "p": ty / tw, "gain": np.where(split, best, np.nan), "weight": tw}))
+        out[-1].loc[~split, "feature"] = pd.NA
+        on = split[at]
+        tree, row, ww, wy, node, at = (v[on] for v in (tree, row, ww, wy, node, at))
+        if not len(row):
             break
-        splits = broadcast_if_small(node_rows.filter(F.col("feature").isNotNull()).select(*keys, "feature", "thr"))
-        child = F.col("node") * 2 + (F.element_at("x", F.col("feature") + 1) > F.col("thr")).cast("long")
-        previous = work
-        work = _materialize(
-            rows.join(splits, keys, "inner").select("gid", "rid", "tree", "cnt", child.alias("node")),
-            checkpoint=True,
-        )
-        rows.unpersist()
-        previous.unpersist()
-    model = levels[0]
-    for extra in levels[1:]:
-        model = model.unionByName(extra)
-    return model
-
-
-def route(model: DataFrame, rows: DataFrame, max_depth: int, tree_col: str = "tree") -> DataFrame:
-    """Leaf probability for each (row, tree) record of ``rows`` ``(gid, rid, tree, x)``."""
-    keys = ["gid", "tree", "node"]
-    nodes = broadcast_if_small(model.select(*keys, "feature", "thr", "p"))
-    cur = rows.withColumn("node", F.lit(1).cast("long")).withColumn("p", F.lit(None).cast("double"))
-    for _ in range(max_depth + 1):
-        j = cur.drop("p").join(nodes, keys, "left")
-        leaf = F.col("feature").isNull()
-        child = F.col("node") * 2 + (F.element_at("x", F.col("feature") + 1) > F.col("thr")).cast("long")
-        cur = j.select(
-            "gid", "rid", "tree", "x",
-            F.when(leaf, F.col("node")).otherwise(child).alias("node"),
-            F.when(leaf, F.col("p")).alias("p"),
-        )
-    return cur.select("gid", "rid", "tree", "p")
-
-
-def predict(model: DataFrame, rows: DataFrame, n_trees: int, max_depth: int) -> DataFrame:
-    """Mean leaf probability over all trees: ``(gid, rid, p)`` for ``rows`` ``(gid, rid, x)``."""
-    trees = rows.select("gid", "rid", "x", F.explode(F.sequence(F.lit(0), F.lit(n_trees - 1))).alias("tree"))
-    return route(model, trees, max_depth).groupBy("gid", "rid").agg(F.avg("p").alias("p"))
+        node = node * 2 + (x[row, feature[at]] > thr[at])
+    return pd.concat(out, ignore_index=True)
+
+
+def fit_bagged_trees(train: DataFrame, params: TreeParams) -> DataFrame:
+    """The node table of ``params.n_trees`` trees for every group of ``train`` ``(gid, rid, y, w, x, b)``."""
+    blocks = F.explode(F.sequence(F.lit(0), F.lit((params.n_trees - 1) // TREES_PER_TASK))).alias("block")
+    rows = train.select("gid", "rid", "y", "w", "x", "b", blocks)
+    return rows.groupBy("gid", "block").applyInPandas(lambda pdf: _grow_block(pdf, params), NODE_SCHEMA)
+
+
+def leaf_values(tree: np.ndarray, node: np.ndarray, feature: np.ndarray, thr: np.ndarray, value: np.ndarray, x: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Blocks of rows of ``x`` with the leaf value of each row in each tree, from node rows of one model.
+
+    ``feature`` is -1 in leaves.  Yields the first row of a block and an array
+    (rows, trees); memory doesn't grow with the number of rows.
+    """
+    width, trees = int(node.max()) + 1, int(tree.max()) + 1
+    packed = [np.full((trees, width), fill) for fill in (-1, 0.0, 0.0)]
+    for array, values in zip(packed, (feature, thr, value)):
+        array[tree, node] = values
+    features, cuts, values = packed
+    every = np.arange(trees)
+    for start in range(0, len(x), ROWS_PER_PASS):
+        part = x[start : start + ROWS_PER_PASS]
+        at = np.ones((len(part), trees), np.int64)
+        while (inner := (f := features[every, at]) >= 0).any():
+            right = np.take_along_axis(part, np.maximum(f, 0), axis=1) > cuts[every, at]
+            at = np.where(inner, 2 * at + right, at)
+        yield start, values[every, at]
+
+
+def _forest_leaves(nodes: pd.DataFrame, x: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    feature = nodes["feature"].fillna(-1).to_numpy(np.int64)
+    return leaf_values(nodes["tree"].to_numpy(), nodes["node"].to_numpy(), feature, nodes["thr"].fillna(0.0).to_numpy(), nodes["p"].to_numpy(), x)
+
+
+def predict(model: DataFrame, rows: DataFrame) -> DataFrame:
+    """Mean leaf probability over all trees: ``(gid, rid, p)`` for ``rows`` ``(gid, rid, x)``; groups without a model are left out."""
+
+    def run(rows: pd.DataFrame, nodes: pd.DataFrame) -> pd.DataFrame:
+        if rows.empty or nodes.empty:
+            return rows[["gid", "rid"]].head(0).assign(p=0.0)
+        p = np.concatenate([leaves.mean(axis=1) for _, leaves in _forest_leaves(nodes, np.stack(rows["x"].to_numpy()).astype(float))])
+        return pd.DataFrame({"gid": rows["gid"], "rid": rows["rid"], "p": p})
+
+    kind = rows.schema["rid"].dataType.simpleString()
+    return rows.select("gid", "rid", "x").groupBy("gid").cogroup(model.groupBy("gid")).applyInPandas(run, f"gid bigint, rid {kind}, p double")
 
 
 def out_of_bag(model: DataFrame, train: DataFrame, params: TreeParams) -> DataFrame:
-    """Mean probability over the trees whose bootstrap left each training row out: ``(gid, rid, p, n_trees)``."""
-    trees = train.select("gid", "rid", "x", F.explode(F.sequence(F.lit(0), F.lit(params.n_trees - 1))).alias("tree"))
-    oob = trees.filter(bag_count(params.seed, "gid", "tree", "rid") == 0)
-    return route(model, oob, params.max_depth).groupBy("gid", "rid").agg(F.avg("p").alias("p"), F.count(F.lit(1)).alias("n_trees"))
+    """``(gid, rid, p, n_trees, n_positive)``: each training row judged by the trees whose sample left it out.
+
+    ``p`` is their mean probability and ``n_positive`` how many exceed one
+    half.  Rows that every tree sampled are left out.
+    """
+
+    def run(rows: pd.DataFrame, nodes: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("rid")
+        gid, n = int(rows["gid"].iloc[0]), len(rows)
+        unseen = np.stack([bag_counts(params, gid, tree, n) == 0 for tree in range(params.n_trees)], axis=1)
+        total, positive = np.zeros(n), np.zeros(n, np.int64)
+        for start, leaves in _forest_leaves(nodes, np.stack(rows["x"].to_numpy()).astype(float)):
+            part = unseen[start : start + len(leaves)]
+            total[start : start + len(leaves)] = (leaves * part).sum(axis=1)
+            positive[start : start + len(leaves)] = ((leaves > 0.5) & part).sum(axis=1)
+        votes = unseen.sum(axis=1)
+        frame = pd.DataFrame({"gid": rows["gid"], "rid": rows["rid"], "p": total / np.maximum(votes, 1), "n_trees": votes, "n_positive": positive})
+        return frame[votes > 0]
+
+    kind = train.schema["rid"].dataType.simpleString()
+    schema = f"gid bigint, rid {kind}, p double, n_trees bigint, n_positive bigint"
+    return train.select("gid", "rid", "x").groupBy("gid").cogroup(model.groupBy("gid")).applyInPandas(run, schema)
 
 
 def importances(model: DataFrame) -> DataFrame:
-    """Impurity-decrease importance per (gid, feature): per-tree shares, averaged over trees, summing to 1."""
-    splits = model.filter(F.col("feature").isNotNull())
-    per_tree = splits.groupBy("gid", "tree", "feature").agg(F.sum("gain").alias("g"))
-    per_tree = per_tree.withColumn("g", F.col("g") / F.sum("g").over(Window.partitionBy("gid", "tree")))
-    trees = model.groupBy("gid").agg(F.countDistinct("tree").alias("T"))
-    avg = per_tree.groupBy("gid", "feature").agg(F.sum("g").alias("g")).join(trees, "gid").withColumn("g", F.col("g") / F.col("T"))
-    return avg.withColumn("importance", F.col("g") / F.sum("g").over(Window.partitionBy("gid"))).select("gid", "feature", "importance")
-
-
-def fit_bagged_trees(train: DataFrame, params: TreeParams, n_features: int) -> DataFrame:
-    """Fit ``params.n_trees`` trees per group of ``train`` ``(gid, rid, y, w, x, b)``; returns the node table."""
-    with iterative_conf(train.sparkSession):
-        return _fit_bagged_trees(train, params, n_features)
+    """Total weighted impurity decrease per (gid, feature), scaled once so that a group sums to 1."""
+    gains = model.where("feature IS NOT NULL").groupBy("gid", "feature").agg(F.sum("gain").alias("g"))
+    return gains.select("gid", "feature", (F.col("g") / F.sum("g").over(Window.partitionBy("gid"))).alias("importance"))

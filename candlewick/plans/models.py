@@ -34,7 +34,7 @@ SERIES = list(SERIES_KEYS)
 GROUP = [*SERIES, "fold"]
 
 # Model settings of the ensemble.
-RANDOM_FOREST = fr.TreeParams(n_trees=300, max_depth=8, min_leaf=20, min_split=50, n_candidates=4, seed=42, rule="best")
+RANDOM_FOREST = fr.TreeParams(n_trees=300, max_depth=8, min_leaf=20, min_split=50, n_candidates=4, seed=42, rule="best", balance_bag=True)
 EXTRA_TREES = fr.TreeParams(n_trees=200, max_depth=6, min_leaf=15, min_split=40, n_candidates=10, seed=43, rule="random")
 GRADIENT_BOOST = bo.BoostParams()
 MODELS = ("random_forest", "extra_trees", "gradient_boost")
@@ -117,9 +117,8 @@ def fit_ensemble(spark: SparkSession, tables: str, root: str | None = None, only
         for name, df in (("train", train), ("validation", validation), ("layout", layout), ("groups", groups)):
             _save(df, posixpath.join(root, name))
         train = spark.read.parquet(posixpath.join(root, "train")).persist()
-        rf_train = train.withColumn("w", F.col("w") * F.col("w"))
-        _save(fr.fit_bagged_trees(rf_train, RANDOM_FOREST, 20), posixpath.join(root, "random_forest"))
-        _save(fr.fit_bagged_trees(train, EXTRA_TREES, 20), posixpath.join(root, "extra_trees"))
+        _save(fr.fit_bagged_trees(train, RANDOM_FOREST), posixpath.join(root, "random_forest"))
+        _save(fr.fit_bagged_trees(train, EXTRA_TREES), posixpath.join(root, "extra_trees"))
         _save(bo.fit_boosting(train, GRADIENT_BOOST), posixpath.join(root, "gradient_boost"))
         train.unpersist()
         _write_new_file(spark, marker, "committed")
@@ -142,8 +141,8 @@ def fit_ensemble(spark: SparkSession, tables: str, root: str | None = None, only
 def score_rows(ens: Ensemble, rows: DataFrame) -> DataFrame:
     """The three model probabilities, blend and confidence for ``rows`` ``(gid, rid, x, ...)``."""
     base = rows.select("gid", "rid", "x")
-    rf = fr.predict(ens.random_forest, base, RANDOM_FOREST.n_trees, RANDOM_FOREST.max_depth).withColumnRenamed("p", "p_random_forest")
-    et = fr.predict(ens.extra_trees, base, EXTRA_TREES.n_trees, EXTRA_TREES.max_depth).withColumnRenamed("p", "p_extra_trees")
+    rf = fr.predict(ens.random_forest, base).withColumnRenamed("p", "p_random_forest")
+    et = fr.predict(ens.extra_trees, base).withColumnRenamed("p", "p_extra_trees")
     gb = bo.predict(ens.gradient_boost, base, GRADIENT_BOOST).withColumnRenamed("p", "p_gradient_boost")
     scored = rows.join(rf, ["gid", "rid"], "left").join(et, ["gid", "rid"], "left").join(gb, ["gid", "rid"], "left")
     scored = scored.withColumn("p", blend()).withColumn("confidence", confidence("p"))

@@ -6,7 +6,6 @@ import posixpath
 import re
 import tempfile
 import uuid
-from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -55,48 +54,3 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh folder under the checkpoint root for one run of one job."""
     return posixpath.join(checkpoint_root(spark), "candlewick", f"{name}-{uuid.uuid4().hex}")
-
-
-@contextmanager
-def iterative_conf(spark: SparkSession):
-    """Settings for loops of many small dependent jobs (tree levels, boosting stages).
-
-    Adaptive execution re-plans after every shuffle, which dominates when each
-    job moves little data; inside such loops it is switched off and shuffles
-    use the cluster's default parallelism.  Constraint propagation is off too:
-    chains of joins that each rewrite the node column make it exponential.  The session's values are restored
-    on exit.
-    """
-    keys = {
-        "spark.sql.adaptive.enabled": "false",
-        "spark.sql.constraintPropagation.enabled": "false",
-        "spark.sql.shuffle.partitions": str(max(1, spark.sparkContext.defaultParallelism)),
-    }
-    old = {k: spark.conf.get(k, None) for k in keys}
-    for k, v in keys.items():
-        spark.conf.set(k, v)
-    try:
-        yield
-    finally:
-        for k, v in old.items():
-            if v is None:
-                spark.conf.unset(k)
-            else:
-                spark.conf.set(k, v)
-
-
-def broadcast_if_small(df, max_rows: int = 2_000_000):
-    """``F.broadcast(df)`` when ``df`` has at most ``max_rows`` rows, else ``df`` (a shuffle join).
-
-    The count is one job; use it for tables that are joined many times
-    (model node tables, per-group training rows) so the large side of each
-    join is never shuffled when the small side fits in memory.
-    """
-    from pyspark.sql import functions as F
-
-    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
-
-
-def fits_broadcast(df, max_rows: int = 2_000_000) -> bool:
-    """Whether ``df`` is small enough (by row count) to be broadcast to every executor."""
-    return df.count() <= max_rows

@@ -44,11 +44,11 @@ def noise(spark):
 @pytest.mark.parametrize("params", [md.RANDOM_FOREST, md.EXTRA_TREES], ids=["random_forest", "extra_trees"])
 def test_bagged_trees_find_planted_signal(spark, planted, noise, params):
     train, val = planted
-    model = fr.fit_bagged_trees(train, params, 20)
-    assert _auc(fr.predict(model, val, params.n_trees, params.max_depth), val) > 0.8
+    model = fr.fit_bagged_trees(train, params)
+    assert _auc(fr.predict(model, val), val) > 0.8
     ntrain, nval = noise
-    nmodel = fr.fit_bagged_trees(ntrain, params, 20)
-    assert 0.35 < _auc(fr.predict(nmodel, nval, params.n_trees, params.max_depth), nval) < 0.65
+    nmodel = fr.fit_bagged_trees(ntrain, params)
+    assert 0.35 < _auc(fr.predict(nmodel, nval), nval) < 0.65
 
 
 def test_boosting_finds_planted_signal(spark, planted, noise):
@@ -63,7 +63,7 @@ def test_boosting_finds_planted_signal(spark, planted, noise):
 def test_forest_importances_sum_to_one_and_rank_signal_first(spark, planted):
     train, _ = planted
     small = fr.TreeParams(n_trees=30, max_depth=8, min_leaf=20, min_split=50, n_candidates=4, seed=42)
-    imp = fr.importances(fr.fit_bagged_trees(train, small, 20)).toPandas()
+    imp = fr.importances(fr.fit_bagged_trees(train, small)).toPandas()
     assert imp.importance.sum() == pytest.approx(1.0)
     assert imp.sort_values("importance").iloc[-1].feature == 0
 
@@ -71,8 +71,8 @@ def test_forest_importances_sum_to_one_and_rank_signal_first(spark, planted):
 def test_forest_does_not_depend_on_partitioning(spark, planted):
     train, _ = planted
     small = fr.TreeParams(n_trees=10, max_depth=4, min_leaf=20, min_split=50, n_candidates=4, seed=42, rule="random")
-    a = fr.fit_bagged_trees(train, small, 20).toPandas().sort_values(["tree", "node"]).reset_index(drop=True)
-    b = fr.fit_bagged_trees(train.repartition(7), small, 20).toPandas().sort_values(["tree", "node"]).reset_index(drop=True)
+    a = fr.fit_bagged_trees(train, small).toPandas().sort_values(["tree", "node"]).reset_index(drop=True)
+    b = fr.fit_bagged_trees(train.repartition(7), small).toPandas().sort_values(["tree", "node"]).reset_index(drop=True)
     assert a[["tree", "node", "feature"]].equals(b[["tree", "node", "feature"]])
     assert np.allclose(a.thr.fillna(0), b.thr.fillna(0)) and np.allclose(a.p, b.p)
 
@@ -80,7 +80,7 @@ def test_forest_does_not_depend_on_partitioning(spark, planted):
 def test_out_of_bag_rows_were_left_out(spark, planted):
     train, _ = planted
     small = fr.TreeParams(n_trees=15, max_depth=4, min_leaf=20, min_split=50, n_candidates=4, seed=42)
-    model = fr.fit_bagged_trees(train, small, 20)
+    model = fr.fit_bagged_trees(train, small)
     oob = fr.out_of_bag(model, train, small).toPandas()
     # Each row is out of bag for about e^-1 of the trees.
     assert oob.n_trees.mean() == pytest.approx(15 * np.exp(-1), rel=0.15)
