@@ -29,7 +29,7 @@ def bucket_start(ts: str | Column, seconds: int) -> Column:
 def distinct_trades(trades: DataFrame) -> DataFrame:
     """One row per trade_id; copies differ only in ``ingest_time``, the first arrival is kept."""
     first = trades.groupBy("trade_id").agg(
-        F.min_by(F.struct("symbol", "trade_time", "price", "qty", "side"), "ingest_time").alias("t"),
+        F.min_by(F.struct(*[c for c in trades.columns if c not in ("trade_id", "ingest_time")]), "ingest_time").alias("t"),
         F.min("ingest_time").alias("first_ingest_time"),
     )
     return first.select("trade_id", "t.*", "first_ingest_time")
@@ -43,7 +43,7 @@ def countable(trades: DataFrame) -> DataFrame:
 def trades_to_bars(trades: DataFrame, width: str = "1h") -> DataFrame:
     """OHLCV bars per symbol and bucket; open and close by (trade_time, trade_id)."""
     seconds = WIDTHS[width]
-    valid = countable(distinct_trades(trades))
+    valid = countable(distinct_trades(trades.select("trade_id", "symbol", "trade_time", "ingest_time", "price", "qty")))
     order = F.struct("trade_time", "trade_id")
     bars = valid.groupBy("symbol", bucket_start("trade_time", seconds).alias("open_time")).agg(
         F.min_by("price", order).alias("open"),

@@ -23,16 +23,14 @@ from candlewick.sources import bar_store as store
 from candlewick.sources.signal_log import PREDICTION_COLUMNS, bar_outcomes
 
 
-def run_prediction_landing(predictions: DataFrame, table: str, checkpoint: str, horizon: str = "1 day") -> StreamingQuery:
-    """Land predictions once each: bounded in-stream dedup, then one folder per batch."""
-    spark = predictions.sparkSession
-    deduped = predictions.withWatermark("scored_at", horizon).dropDuplicatesWithinWatermark(["prediction_id"])
+def run_prediction_landing(predictions: DataFrame, table: str, checkpoint: str) -> StreamingQuery:
+    """Land every prediction, however late, in one folder per batch; readers drop copies from other batches."""
 
     def land(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select(*PREDICTION_COLUMNS).dropDuplicates(["prediction_id"])
         rows.write.mode("overwrite").parquet(posixpath.join(table, f"batch={batch_id:010d}"))
 
-    return deduped.writeStream.foreachBatch(land).option("checkpointLocation", checkpoint).start()
+    return predictions.writeStream.foreachBatch(land).option("checkpointLocation", checkpoint).start()
 
 
 def daily_report(spark: SparkSession, predictions_table: str, store_root: str) -> DataFrame:

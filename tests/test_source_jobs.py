@@ -131,3 +131,12 @@ def test_upsert_stand_in_matches_clean_bars(spark, sf01):
     upsert_bars(spark, root, feed.filter(F.col("received_at") < cutoff))
     merged = upsert_bars(spark, root, feed.filter(F.col("received_at") >= cutoff))
     compare_with_sql(merged, bar_sql.CLEAN_BARS_SQL, sf01, BAR)
+
+
+def test_only_dates_and_sane_epochs_are_timestamps(spark):
+    from candlewick.sources.csv_lines import parse_timestamp
+
+    texts = ["1700000000000", "2025-03-01 14:00:00", "2025-03-01T14:00:00Z", "12:30", "1234567890123456789", "", None]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    found = [r.ok for r in rows.select("i", parse_timestamp(rows.t).isNotNull().alias("ok")).orderBy("i").collect()]
+    assert found == [True, True, True, False, False, False, False]
