@@ -64,10 +64,27 @@ def count_words(texts: DataFrame) -> DataFrame:
     return texts.select("text").mapInArrow(run, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
+def frequent_words(counts: DataFrame, most: int) -> DataFrame:
+    """The rows of ``counts`` above the lowest count that at most ``most`` words reach.
+
+    The cut comes from a histogram with a fixed number of steps, so no task and
+    not the driver sorts the vocabulary.
+    """
+    step = F.floor(F.log2("n") * 64)
+    room, lowest = most, None
+    for r in sorted(counts.groupBy(step.alias("step")).count().collect(), reverse=True):
+        room -= r["count"]
+        if room < 0:
+            break
+        lowest = r["step"]
+    return counts.where(step >= lowest if lowest is not None else F.lit(False))
+
+
 def read_vocabulary(counts: DataFrame, symbols: int, endings: int, lookup_words: int) -> Vocabulary:
     """Bounded tables for the tasks: at most ``lookup_words`` words and ``endings`` totals."""
-    top = counts.orderBy(F.desc("n"), "word").limit(lookup_words).collect()
-    known = {bytes(r["word"]): (i, r["n"]) for i, r in enumerate(top)}
+    top = frequent_words(counts, lookup_words).toArrow()
+    words = sorted(zip(top["word"].to_pylist(), top["n"].to_pylist()), key=lambda w: (-w[1], w[0]))
+    known = {word: (i, n) for i, (word, n) in enumerate(words)}
     ending = F.pmod(F.crc32("right_bytes"), F.lit(endings)).alias("ending")
     # The last three bytes; a shorter word is its own ending.
     size = F.octet_length("word")
