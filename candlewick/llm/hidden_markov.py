@@ -286,7 +286,9 @@ def score_texts(
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce(held_out, F.lit(True)).alias("held_out"), F.col("text").cast("string"))
     counts = stored(count_words(texts.where("NOT held_out")), "word-counts")
     vocabulary = read_vocabulary(counts, symbols, endings, lookup_words)
-    encoded = stored(encode(texts, vocabulary).withColumn("row_id", F.monotonically_increasing_id()), "encoded")
+    # Texts of like length are neighbours, so a block takes few steps for its tokens.
+    rows = encode(texts, vocabulary).withColumn("row_id", F.monotonically_increasing_id())
+    encoded = stored(rows.sortWithinPartitions(F.octet_length("symbols")), "encoded")
     training = encoded.where("NOT held_out")
     model = first_model(states, symbols + endings)
     for i in range(warm_rounds):
