@@ -43,9 +43,9 @@ JITTER = 1e-10
 
 
 def unpivot_features(df: DataFrame, group: Sequence[str], features: Sequence[str], row_id: str = "open_time") -> DataFrame:
-    """Long form ``(group..., row_id, feature, x, label)``, one row per feature value."""
+    """Long form ``(group..., row_id, feature, x, label)``, one row per feature value, dealt out by group and feature."""
     stacked = F.explode(F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f).cast("double").alias("x")) for f in features]))
-    return df.select(*group, row_id, "label", stacked.alias("__f")).select(*group, row_id, "label", "__f.feature", "__f.x")
+    return df.select(*group, row_id, "label", stacked.alias("__f")).select(*group, row_id, "label", "__f.feature", "__f.x").repartition(*group, "feature")
 
 
 def with_jitter(long: DataFrame, group: Sequence[str], row_id: str = "open_time") -> DataFrame:

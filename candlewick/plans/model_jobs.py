@@ -9,6 +9,7 @@ fitted once per input folder and session checkpoint root (see
 from __future__ import annotations
 
 import posixpath
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -32,9 +33,7 @@ MODEL_PROBABILITY = {
 def _scores(spark: SparkSession, tables: str) -> tuple[md.Ensemble, DataFrame]:
     """The ensemble and its validation scores, computed once and kept in the store."""
     ens = md.ensemble_for(spark, tables, md.trainable_series(spark, tables))
-    path = posixpath.join(ens.root, "validation_scores")
-    if not md._exists(spark, posixpath.join(path, "_SUCCESS")):
-        md.validation_scores(ens).write.mode("overwrite").parquet(path)
+    path = md.committed_folder(spark, ens.root, "validation_scores", lambda folder: md.validation_scores(ens).write.parquet(folder))
     return ens, spark.read.parquet(path)
 
 
@@ -301,7 +300,7 @@ def _with_candidates(spark: SparkSession, tables: str, keys: DataFrame) -> DataF
 
 
 def _series_name(symbol: str, timeframe: str) -> str:
-    return f"{symbol.replace('/', '')}_{timeframe}"
+    return quote(f"{symbol}_{timeframe}", safe="").replace("%", "=")
 
 
 def committed_series(spark: SparkSession, out: str) -> dict[tuple[str, str], dict]:
@@ -324,7 +323,7 @@ def committed_series(spark: SparkSession, out: str) -> dict[tuple[str, str], dic
     return found
 
 
-def _commit_series(spark: SparkSession, out: str, symbol: str, timeframe: str, run: str) -> None:
+def _commit_series(spark: SparkSession, out: str, symbol: str, timeframe: str, run: str, digest: str) -> None:
     import json
 
     from candlewick.sources.bar_store import _fs, _write_new_file
@@ -334,7 +333,7 @@ def _commit_series(spark: SparkSession, out: str, symbol: str, timeframe: str, r
     n = 0
     if fs.exists(p):
         n = max([int(s.getPath().getName().split(".")[0]) for s in fs.listStatus(p) if s.getPath().getName().endswith(".json")] or [0])
-    body = json.dumps({"symbol": symbol, "timeframe": timeframe, "run": run})
+    body = json.dumps({"symbol": symbol, "timeframe": timeframe, "run": run, "bars": digest})
     if not _write_new_file(spark, posixpath.join(folder, f"{n + 1:08d}.json"), body):
         raise RuntimeError(f"series {symbol} {timeframe} was committed concurrently")
 
@@ -349,8 +348,9 @@ def training_run(
 ) -> DataFrame:
     """Train and save every series of ``timeframe`` (and ``symbols``) with enough rows.
 
-    Series under the sample gate are written to ``skipped``.  Finished series
-    (with a commit) are not redone on ``resume``; a rerun of a series writes a
+    Series under the sample gate are written to ``skipped/<run>``.  Series
+    committed for the same bars are not redone on ``resume``; series with new or
+    corrected bars are.  A rerun of a series writes a
     new run folder and then a new numbered commit, so readers switch to the
     new outputs at once.  Returns the run configuration of all committed series.
     """
@@ -365,16 +365,18 @@ def training_run(
     if symbols:
         bars = bars.filter(F.col("symbol").isin(list(symbols)))
     gate = gate_of(bars, labelled_from_bars(bars)).persist()
-    gate.filter(~F.col("kept")).write.mode("overwrite").parquet(posixpath.join(out, "skipped"))
-    done = committed_series(spark, out) if resume else {}
-    todo = [(r.symbol, r.timeframe) for r in gate.filter("kept").select(*SERIES).collect() if (r.symbol, r.timeframe) not in done]
+    run = uuid.uuid4().hex
+    gate.filter(~F.col("kept")).write.parquet(posixpath.join(out, "skipped", run))
+    digests = md.series_digests(bars)
+    done = {series: info["bars"] for series, info in committed_series(spark, out).items()} if resume else {}
+    kept = [(r.symbol, r.timeframe) for r in gate.filter("kept").select(*SERIES).collect()]
+    todo = [series for series in kept if done.get(series) != digests[series]]
     if todo:
-        run = uuid.uuid4().hex
         ens = md.ensemble_for(spark, tables, todo)
         folds = _walk_forward_of(ens)
         save_final_models(spark, ens, run_config_of(folds, ens), posixpath.join(out, "runs", run))
         for symbol, tf in todo:
-            _commit_series(spark, out, symbol, tf, run)
+            _commit_series(spark, out, symbol, tf, run, digests[symbol, tf])
     gate.unpersist()
     return saved_models(spark, out)["config"].select(
         *SERIES, "optimal_threshold", "n_features", "n_samples", "fold_accuracies", "fold_aucs"
@@ -383,9 +385,7 @@ def training_run(
 
 def _walk_forward_of(ens: md.Ensemble) -> DataFrame:
     spark = ens.train.sparkSession
-    path = posixpath.join(ens.root, "validation_scores")
-    if not md._exists(spark, posixpath.join(path, "_SUCCESS")):
-        md.validation_scores(ens).write.mode("overwrite").parquet(path)
+    path = md.committed_folder(spark, ens.root, "validation_scores", lambda folder: md.validation_scores(ens).write.parquet(folder))
     scores = spark.read.parquet(path)
     held_out = scores.filter(F.col("fold") >= 1)
     thresholds = ev.best_threshold(ev.threshold_sweep(held_out, GROUP), held_out, GROUP)
@@ -424,7 +424,7 @@ def score_with_saved_models(spark: SparkSession, tables: str, output: str | None
         *SERIES, "open_time", "p_random_forest", "p_extra_trees", "p_gradient_boost", "p", "confidence", "signal"
     )
     path = output or scratch_path(spark, "scores")
-    scored.write.mode("overwrite").partitionBy("symbol").parquet(path)
+    scored.write.partitionBy("symbol").parquet(path)
     return spark.read.schema(scored.schema).parquet(path).select(*scored.columns)
 
 

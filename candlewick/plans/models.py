@@ -5,30 +5,33 @@ split train on earlier rows and validate on the following block; fold 0 is
 the final refit on all rows, validated in-sample.  All groups of all series
 train together in one grouped job per model.
 
-Models and their inputs are written under one store folder and committed
-with a marker file created last; a later job (or a rerun after a stop)
-reuses a committed store instead of refitting.
+Models and their inputs are written to a new folder and committed with a
+marker file created last.  The store is named after the bars it was fitted on:
+a later job over the same bars reuses it, and new or corrected bars lead to a
+new fit.
 """
 
 from __future__ import annotations
 
 import hashlib
 import posixpath
+import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlewick import SERIES_KEYS
+from candlewick import BAR_VALUES, SERIES_KEYS
 from candlewick.functions.columns import blend, confidence
 from candlewick.operators import boosting as bo
 from candlewick.operators import design as de
 from candlewick.operators import folds as fo
 from candlewick.operators import forest as fr
-from candlewick.plans.bar_jobs import trainable_of
+from candlewick.plans.bar_jobs import clean_bars_of, trainable_of
 from candlewick.plans.training_jobs import selected_features
 from candlewick.session import checkpoint_root
-from candlewick.sources.bar_store import _fs, _write_new_file
+from candlewick.sources.bar_store import _fs, _read_file, _write_new_file
 
 SERIES = list(SERIES_KEYS)
 GROUP = [*SERIES, "fold"]
@@ -92,36 +95,49 @@ def trainable_series(spark: SparkSession, tables: str) -> list[tuple[str, str]]:
     return sorted((r.symbol, r.timeframe) for r in rows)
 
 
+def series_digests(bars: DataFrame) -> dict[tuple[str, str], str]:
+    """One digest per series of all its bars, whatever their order (a short list)."""
+    rows = bars.groupBy(*SERIES).agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("open_time", *BAR_VALUES)).alias("bits")).collect()
+    return {(r.symbol, r.timeframe): f"{r.n}:{r.bits}" for r in rows}
+
+
 def ensemble_for(spark: SparkSession, tables: str, series: list[tuple[str, str]]) -> Ensemble:
-    """The committed ensemble of exactly these series, fitted on first use."""
-    key = hashlib.sha1(repr(sorted(series)).encode("utf-8")).hexdigest()[:12]
+    """The committed ensemble of exactly these series and their present bars, fitted on first use."""
     only = spark.createDataFrame(sorted(series), "symbol string, timeframe string")
+    digests = series_digests(clean_bars_of(spark, tables).join(F.broadcast(only), SERIES, "left_semi"))
+    key = hashlib.sha1(repr(sorted(digests.items())).encode("utf-8")).hexdigest()[:12]
     return fit_ensemble(spark, tables, posixpath.join(store_root(spark, tables), f"ensemble-{key}"), only)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    fs, p, _ = _fs(spark, path)
-    return bool(fs.exists(p))
-
+def committed_folder(spark: SparkSession, root: str, name: str, write: Callable[[str], None]) -> str:
+    """The folder committed as ``name`` under ``root``; if there is none, ``write`` fills a new one.
 
-def _save(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").parquet(path)
+    A stopped or concurrent writer leaves its own folder behind and never
+    touches the committed one.
+    """
+    marker = posixpath.join(root, f"{name}.committed")
+    fs, path, _ = _fs(spark, marker)
+    if not fs.exists(path):
+        attempt = f"{name}-{uuid.uuid4().hex}"
+        write(posixpath.join(root, attempt))
+        _write_new_file(spark, marker, attempt)
+    return posixpath.join(root, _read_file(spark, marker))
 
 
-def fit_ensemble(spark: SparkSession, tables: str, root: str | None = None, only: DataFrame | None = None) -> Ensemble:
+def fit_ensemble(spark: SparkSession, tables: str, root: str, only: DataFrame | None = None) -> Ensemble:
     """Fit (or reuse the committed) ensemble of every trainable series and fold."""
-    root = root or store_root(spark, tables)
-    marker = posixpath.join(root, "_COMMITTED")
-    if not _exists(spark, marker):
+
+    def write(folder: str) -> None:
         train, validation, layout, groups = training_tables(spark, tables, only)
         for name, df in (("train", train), ("validation", validation), ("layout", layout), ("groups", groups)):
-            _save(df, posixpath.join(root, name))
-        train = spark.read.parquet(posixpath.join(root, "train")).persist()
-        _save(fr.fit_bagged_trees(train, RANDOM_FOREST), posixpath.join(root, "random_forest"))
-        _save(fr.fit_bagged_trees(train, EXTRA_TREES), posixpath.join(root, "extra_trees"))
-        _save(bo.fit_boosting(train, GRADIENT_BOOST), posixpath.join(root, "gradient_boost"))
+            df.write.parquet(posixpath.join(folder, name))
+        train = spark.read.parquet(posixpath.join(folder, "train")).persist()
+        fr.fit_bagged_trees(train, RANDOM_FOREST).write.parquet(posixpath.join(folder, "random_forest"))
+        fr.fit_bagged_trees(train, EXTRA_TREES).write.parquet(posixpath.join(folder, "extra_trees"))
+        bo.fit_boosting(train, GRADIENT_BOOST).write.parquet(posixpath.join(folder, "gradient_boost"))
         train.unpersist()
-        _write_new_file(spark, marker, "committed")
+
+    root = committed_folder(spark, root, "models", write)
 
     def read(name: str) -> DataFrame:
         return spark.read.parquet(posixpath.join(root, name))
