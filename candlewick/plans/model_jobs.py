@@ -142,7 +142,7 @@ def walk_forward_validate(spark: SparkSession, tables: str, output: str | None =
     path = output or scratch_path(spark, "validation_scores")
     held_out.select(
         *SERIES, "fold", "open_time", "label", "p_random_forest", "p_extra_trees", "p_gradient_boost", "p", "confidence"
-    ).write.mode("overwrite").partitionBy("symbol").parquet(path)
+    ).write.partitionBy("symbol").parquet(path)
     pred = ev.with_tuned_prediction(held_out, thresholds, GROUP)
     acc = ev.accuracy_at(pred, GROUP, F.col("pred")).select(*GROUP, "accuracy")
     auc = ev.exact_auc(held_out, GROUP)
@@ -225,11 +225,11 @@ def save_final_models(spark: SparkSession, ens: md.Ensemble, run_config: DataFra
     final = ens.groups.filter(F.col("fold") == 0).select("gid", *SERIES)
     for name in md.MODELS:
         model = getattr(ens, name).join(final, "gid")
-        model.write.mode("overwrite").partitionBy("symbol").parquet(posixpath.join(out, name))
-    ens.layout.withColumn("slug", symbol_slug("symbol")).write.mode("overwrite").partitionBy("symbol").parquet(
+        model.write.partitionBy("symbol").parquet(posixpath.join(out, name))
+    ens.layout.withColumn("slug", symbol_slug("symbol")).write.partitionBy("symbol").parquet(
         posixpath.join(out, "features")
     )
-    run_config.withColumn("slug", symbol_slug("symbol")).write.mode("overwrite").partitionBy("symbol").parquet(
+    run_config.withColumn("slug", symbol_slug("symbol")).write.partitionBy("symbol").parquet(
         posixpath.join(out, "config")
     )
 

@@ -59,7 +59,7 @@ def bar_pages_merge(spark: SparkSession, tables: str, output: str | None = None)
     """Merged history per download, written as a table and returned as read back."""
     merged = bp.merge_bar_pages(_pages(spark, tables))
     path = output or scratch_path(spark, "merged_pages")
-    merged.repartition("fetch_id").sortWithinPartitions("fetch_id", "open_time").write.mode("overwrite").parquet(path)
+    merged.repartition("fetch_id").sortWithinPartitions("fetch_id", "open_time").write.parquet(path)
     return spark.read.schema(merged.schema).parquet(path)
 
 
@@ -90,7 +90,7 @@ def csv_ingest(spark: SparkSession, tables: str, root: str) -> dict[str, DataFra
     out = {}
     for name, df in (("rejected_files", rejected), ("quarantine", quarantine)):
         path = posixpath.join(root, name)
-        df.write.mode("overwrite").parquet(path)
+        df.write.parquet(path)
         out[name] = spark.read.schema(df.schema).parquet(path)
     bars = cl.clean_csv_bars(parsed)
     out["bars"] = persist_partitioned(spark, bars, "csv_bars", posixpath.join(root, "bars"))

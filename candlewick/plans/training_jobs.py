@@ -38,7 +38,7 @@ def select_top_features(spark: SparkSession, tables: str, output: str | None = N
     """Write the ordered feature list per series, partitioned by symbol, and return it."""
     chosen = selected_features(trainable_of(spark, tables))
     path = output or scratch_path(spark, "feature_lists")
-    chosen.repartition("symbol").sortWithinPartitions(*GROUP, "rank").write.mode("overwrite").partitionBy("symbol").parquet(path)
+    chosen.repartition("symbol").sortWithinPartitions(*GROUP, "rank").write.partitionBy("symbol").parquet(path)
     return spark.read.schema(chosen.schema).parquet(path).select(*chosen.columns)
 
 

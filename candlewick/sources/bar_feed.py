@@ -54,8 +54,7 @@ def write_clean_bars(bars: DataFrame, path: str) -> None:
     (
         bars.repartition(*SERIES_KEYS)
         .sortWithinPartitions(*BAR_KEY)
-        .write.mode("overwrite")
-        .partitionBy("symbol")
+        .write.partitionBy("symbol")
         .parquet(path)
     )
 

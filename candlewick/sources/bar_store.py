@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import json
 import posixpath
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -106,12 +107,11 @@ def merge_batch(spark: SparkSession, root: str, batch: DataFrame) -> dict:
     incoming = latest_state(batch)
     stored = read_state(spark, root)
     merged = incoming if stored is None else last_arrival(stored.unionByName(incoming))
-    snapshot = posixpath.join(root, f"snapshot-{version:08d}")
+    snapshot = posixpath.join(root, f"snapshot-{version:08d}-{uuid.uuid4().hex}")
     (
         merged.repartition(*SERIES_KEYS)
         .sortWithinPartitions(*BAR_KEY)
-        .write.mode("overwrite")
-        .partitionBy("symbol")
+        .write.partitionBy("symbol")
         .parquet(snapshot)
     )
     applied = spark.read.schema(STATE_SCHEMA).parquet(snapshot).agg(F.max("ingest_seq")).first()[0]
