@@ -170,7 +170,7 @@ def _columns(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarra
 
 def forward(model: Model, alpha: np.ndarray, edges: np.ndarray) -> np.ndarray:
     """Turn emissions of each token (states first) into scaled forward probabilities, and return the scales."""
-    scale = np.empty(alpha.shape[1])
+    scale = np.empty(alpha.shape[1], alpha.dtype)
     back = np.ascontiguousarray(model.move.T)
     for t, (lo, hi) in enumerate(zip(edges, edges[1:])):
         now = alpha[:, lo:hi]
@@ -186,11 +186,11 @@ def expected_counts(model: Model, texts: list[np.ndarray]) -> tuple[np.ndarray,
     emit = np.ascontiguousarray(model.emit[flat].T)
     alpha = emit.copy()
     scale = forward(model, alpha, edges)
-    moves = np.zeros_like(model.move)
-    later = np.ones((len(model.start), 0))
+    moves = np.zeros(model.move.shape)
+    later = np.ones((len(model.start), 0), emit.dtype)
     for t in range(len(edges) - 2, -1, -1):
         lo, hi = edges[t], edges[t + 1]
-        beta = np.ones((len(model.start), hi - lo))
+        beta = np.ones((len(model.start), hi - lo), emit.dtype)
         n = later.shape[1]
         if n:
             moves += alpha[:, lo : lo + n] @ later.T
@@ -203,13 +203,13 @@ def expected_counts(model: Model, texts: list[np.ndarray]) -> tuple[np.ndarray,
     return alpha[:, : edges[1]].sum(axis=1), moves * model.move, emitted
 
 
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, list[np.ndarray]]]:
-    """Ids and symbol arrays in blocks of about ``BLOCK_TOKENS`` tokens; a longer text is a block by itself."""
+def _blocks(batches: Iterator[pa.RecordBatch], most: int = BLOCK_TOKENS) -> Iterator[tuple[list, list[np.ndarray]]]:
+    """Ids and symbol arrays in blocks of at most ``most`` tokens; a longer text is a block by itself."""
     ids, texts, size = [], [], 0
     for batch in batches:
         for doc, raw in zip(batch.column(0).to_pylist(), batch.column(1)):
             text = np.frombuffer(raw.as_py(), np.uint16)
-            if texts and size + len(text) > BLOCK_TOKENS:
+            if texts and size + len(text) > most:
                 yield ids, texts
                 ids, texts, size = [], [], 0
             ids.append(doc)
@@ -220,13 +220,17 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, list[np.n
 
 
 def train_round(encoded: DataFrame, model: Model) -> Model:
-    """One Baum-Welch step over all rows of ``encoded``."""
+    """One Baum-Welch step over all rows of ``encoded``.
+
+    Tasks work in single precision, which counts over scaled probabilities bear
+    well, and add up in double precision.
+    """
     states, symbols = len(model.start), len(model.emit)
-    shared = encoded.sparkSession.sparkContext.broadcast(vars(model))
+    shared = encoded.sparkSession.sparkContext.broadcast({k: v.astype(np.float32) for k, v in vars(model).items()})
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         now, total = Model(**shared.value), np.zeros((1 + states + symbols, states))
-        for _, texts in _blocks(batches):
+        for _, texts in _blocks(batches, 2 * BLOCK_TOKENS):  # at half the bytes each
             start, moves, emitted = expected_counts(now, texts)
             total[0] += start
             total[1 : states + 1] += moves
