@@ -9,7 +9,6 @@ fitted once per input folder and session checkpoint root (see
 from __future__ import annotations
 
 import posixpath
-from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -299,10 +298,6 @@ def _with_candidates(spark: SparkSession, tables: str, keys: DataFrame) -> DataF
     return labelled_of(spark, tables).join(keys.select(*SERIES, "open_time"), [*SERIES, "open_time"], "left_semi")
 
 
-def _series_name(symbol: str, timeframe: str) -> str:
-    return quote(f"{symbol}_{timeframe}", safe="").replace("%", "=")
-
-
 def committed_series(spark: SparkSession, out: str) -> dict[tuple[str, str], dict]:
     """Latest commit of every series under a training output folder."""
     import json
@@ -326,9 +321,9 @@ def committed_series(spark: SparkSession, out: str) -> dict[tuple[str, str], dic
 def _commit_series(spark: SparkSession, out: str, symbol: str, timeframe: str, run: str, digest: str) -> None:
     import json
 
-    from candlewick.sources.bar_store import _fs, _write_new_file
+    from candlewick.sources.bar_store import _fs, _write_new_file, series_folder
 
-    folder = posixpath.join(out, "committed", _series_name(symbol, timeframe))
+    folder = posixpath.join(out, "committed", series_folder(symbol, timeframe))
     fs, p, _ = _fs(spark, folder)
     n = 0
     if fs.exists(p):
@@ -345,12 +340,14 @@ def training_run(
     symbols: list[str] | None = None,
     timeframe: str = "1h",
     resume: bool = True,
+    series_at_once: int = 50,
 ) -> DataFrame:
     """Train and save every series of ``timeframe`` (and ``symbols``) with enough rows.
 
     Series under the sample gate are written to ``skipped/<run>``.  Series
     committed for the same bars are not redone on ``resume``; series with new or
-    corrected bars are.  A rerun of a series writes a
+    corrected bars are.  Series are fitted and committed ``series_at_once`` at a
+    time, so a stop loses no more than those.  A rerun of a series writes a
     new run folder and then a new numbered commit, so readers switch to the
     new outputs at once.  Returns the run configuration of all committed series.
     """
@@ -365,17 +362,17 @@ def training_run(
     if symbols:
         bars = bars.filter(F.col("symbol").isin(list(symbols)))
     gate = gate_of(bars, labelled_from_bars(bars)).persist()
-    run = uuid.uuid4().hex
-    gate.filter(~F.col("kept")).write.parquet(posixpath.join(out, "skipped", run))
+    gate.filter(~F.col("kept")).write.parquet(posixpath.join(out, "skipped", uuid.uuid4().hex))
     digests = md.series_digests(bars)
     done = {series: info["bars"] for series, info in committed_series(spark, out).items()} if resume else {}
-    kept = [(r.symbol, r.timeframe) for r in gate.filter("kept").select(*SERIES).collect()]
+    kept = sorted((r.symbol, r.timeframe) for r in gate.filter("kept").select(*SERIES).collect())
     todo = [series for series in kept if done.get(series) != digests[series]]
-    if todo:
-        ens = md.ensemble_for(spark, tables, todo)
+    for start in range(0, len(todo), series_at_once):
+        batch, run = todo[start : start + series_at_once], uuid.uuid4().hex
+        ens = md.ensemble_for(spark, tables, batch)
         folds = _walk_forward_of(ens)
         save_final_models(spark, ens, run_config_of(folds, ens), posixpath.join(out, "runs", run))
-        for symbol, tf in todo:
+        for symbol, tf in batch:
             _commit_series(spark, out, symbol, tf, run, digests[symbol, tf])
     gate.unpersist()
     return saved_models(spark, out)["config"].select(

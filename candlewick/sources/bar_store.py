@@ -6,11 +6,13 @@ subset.  Keeping invalid latest arrivals (tombstones) is what makes a merge
 equal to cleaning all arrivals at once: a later batch can only replace a bar
 with a larger ``ingest_seq``, and an invalid last arrival hides the key.
 
-Each merge writes a new snapshot folder and then commits it by creating a
-new, numbered commit file (create-only, so it is atomic on the usual file
-systems).  Readers use the highest commit.  A stop before the commit leaves
-the previous snapshot current; rerunning the same batch gives the same
-table, because the merge keeps the maximum ``ingest_seq`` per key.
+Each merge rewrites only the symbols its batch touches, into a new snapshot
+folder, and then commits by creating a new, numbered commit file (create-only,
+so it is atomic on the usual file systems).  A commit names the snapshot that
+holds each symbol; files of untouched symbols stay where they are.  Readers use
+the highest commit.  A stop before the commit leaves the previous state
+current; rerunning the same batch gives the same table, because the merge keeps
+the maximum ``ingest_seq`` per key.
 """
 
 from __future__ import annotations
@@ -18,6 +20,10 @@ from __future__ import annotations
 import json
 import posixpath
 import uuid
+from collections.abc import Iterable
+from functools import reduce
+from operator import or_
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -65,6 +71,11 @@ def _read_file(spark: SparkSession, path: str) -> str:
     return "\n".join(lines)
 
 
+def series_folder(symbol: str, timeframe: str) -> str:
+    """A folder name that no other series has."""
+    return quote(f"{symbol}_{timeframe}", safe="").replace("%", "=")
+
+
 def _commits(spark: SparkSession, root: str) -> list[int]:
     fs, p, _ = _fs(spark, posixpath.join(root, "_commits"))
     if not fs.exists(p):
@@ -86,11 +97,22 @@ def latest_state(feed: DataFrame) -> DataFrame:
     return latest.withColumn("valid", all_positive(BAR_VALUES)).select(*STATE_COLUMNS)
 
 
-def read_state(spark: SparkSession, root: str) -> DataFrame | None:
+def read_state(spark: SparkSession, root: str, symbols: Iterable[str | None] | None = None) -> DataFrame | None:
+    """The committed latest arrivals, of all symbols or of ``symbols``; None before the first commit."""
     commit = current_commit(spark, root)
     if commit is None:
         return None
-    return spark.read.schema(STATE_SCHEMA).parquet(commit["snapshot"]).select(*STATE_COLUMNS)
+    wanted = None if symbols is None else set(symbols)
+    held: dict[str, list[str | None]] = {}
+    for symbol, snapshot in commit["symbols"]:
+        if wanted is None or symbol in wanted:
+            held.setdefault(snapshot, []).append(symbol)
+    if not held:
+        return spark.createDataFrame([], STATE_SCHEMA)
+    rows = spark.read.schema(f"{STATE_SCHEMA}, snapshot string").option("basePath", root).parquet(*[posixpath.join(root, f"snapshot={s}") for s in held])
+    # Both columns are folder names, so files that are no longer current aren't opened.
+    current = reduce(or_, [(F.col("snapshot") == s) & (F.coalesce("symbol", F.lit("")).isin([x or "" for x in found])) for s, found in held.items()])
+    return rows.where(current).select(*STATE_COLUMNS)
 
 
 def read_clean(spark: SparkSession, root: str) -> DataFrame:
@@ -101,21 +123,22 @@ def read_clean(spark: SparkSession, root: str) -> DataFrame:
 
 
 def merge_batch(spark: SparkSession, root: str, batch: DataFrame) -> dict:
-    """Merge raw arrivals ``batch`` into the store at ``root`` and commit a new snapshot."""
-    previous = current_commit(spark, root)
-    version = (previous["version"] + 1) if previous else 1
-    incoming = latest_state(batch)
-    stored = read_state(spark, root)
-    merged = incoming if stored is None else last_arrival(stored.unionByName(incoming))
-    snapshot = posixpath.join(root, f"snapshot-{version:08d}-{uuid.uuid4().hex}")
-    (
-        merged.repartition(*SERIES_KEYS)
-        .sortWithinPartitions(*BAR_KEY)
-        .write.partitionBy("symbol")
-        .parquet(snapshot)
-    )
-    applied = spark.read.schema(STATE_SCHEMA).parquet(snapshot).agg(F.max("ingest_seq")).first()[0]
-    commit = {"version": version, "snapshot": snapshot, "max_ingest_seq": applied}
+    """Merge raw arrivals ``batch`` into the store at ``root`` and commit the symbols it touches."""
+    previous = current_commit(spark, root) or {"version": 0, "symbols": [], "max_ingest_seq": None}
+    version = previous["version"] + 1
+    # A folder name can't tell an empty symbol from a missing one.
+    touched = {r.symbol or None for r in batch.select("symbol").distinct().collect()}
+    symbols, applied = dict(previous["symbols"]), previous["max_ingest_seq"]
+    if touched:
+        incoming, stored = latest_state(batch), read_state(spark, root, touched)
+        merged = incoming if stored is None else last_arrival(stored.unionByName(incoming))
+        snapshot = f"{version:08d}-{uuid.uuid4().hex}"
+        path = posixpath.join(root, f"snapshot={snapshot}")
+        merged.repartition(*SERIES_KEYS).sortWithinPartitions(*BAR_KEY).write.partitionBy("symbol").parquet(path)
+        newest = spark.read.schema(STATE_SCHEMA).parquet(path).agg(F.max("ingest_seq")).first()[0]
+        applied = max((x for x in (applied, newest) if x is not None), default=None)
+        symbols |= dict.fromkeys(touched, snapshot)
+    commit = {"version": version, "symbols": list(symbols.items()), "max_ingest_seq": applied}
     if not _write_new_file(spark, posixpath.join(root, "_commits", f"{version:08d}.json"), json.dumps(commit)):
         raise RuntimeError(f"commit {version} under {root} was made by another writer")
     return commit

@@ -36,12 +36,8 @@ def run_bar_ingest(feed: DataFrame, store_root: str, checkpoint: str) -> Streami
     return feed.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint).start()
 
 
-def _series_key(symbol: str, timeframe: str) -> str:
-    return f"{symbol.replace('/', '')}_{timeframe}"
-
-
 def _feature_commit(spark: SparkSession, root: str, symbol: str, timeframe: str) -> str | None:
-    fs, p, _ = _fs(spark, posixpath.join(root, "series", _series_key(symbol, timeframe)))
+    fs, p, _ = _fs(spark, posixpath.join(root, "series", store.series_folder(symbol, timeframe)))
     if not fs.exists(p):
         return None
     names = sorted(s.getPath().getName() for s in fs.listStatus(p) if s.getPath().getName().endswith(".json"))
@@ -61,7 +57,7 @@ def update_features(spark: SparkSession, store_root: str, feature_root: str, tou
     path = posixpath.join(feature_root, "data", f"batch={batch_id:010d}")
     feats.repartition(*SERIES_KEYS).write.mode("overwrite").parquet(path)
     for symbol, timeframe in series:
-        folder = posixpath.join(feature_root, "series", _series_key(symbol, timeframe))
+        folder = posixpath.join(feature_root, "series", store.series_folder(symbol, timeframe))
         fs, p, _ = _fs(spark, folder)
         n = len([s for s in fs.listStatus(p)]) if fs.exists(p) else 0
         body = json.dumps({"symbol": symbol, "timeframe": timeframe, "path": path})

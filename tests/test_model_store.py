@@ -49,3 +49,30 @@ def test_symbols_that_differ_by_a_slash_keep_their_own_commits(spark, tmp_path):
         model_jobs._commit_series(spark, str(tmp_path), symbol, "1h", f"run of {symbol}", "1:1")
     found = model_jobs.committed_series(spark, str(tmp_path))
     assert {k[0]: v["run"] for k, v in found.items()} == {"A/B": "run of A/B", "AB": "run of AB"}
+
+
+def test_a_stopped_run_resumes_with_the_series_left(spark, bars, tmp_path, monkeypatch):
+    from candlewick.operators import labelling
+    from candlewick.plans import bar_jobs
+
+    # Fitting is replaced, as only the order of commits matters here.
+    fitted = []
+
+    def fit(_spark, _tables, series):
+        if len(fitted) == 1 and not resumed:
+            raise RuntimeError("stopped")
+        fitted.append(series)
+
+    monkeypatch.setattr(bar_jobs, "clean_bars_of", lambda *_: bars)
+    monkeypatch.setattr(labelling, "sample_gate", lambda bars, _: bars.select("symbol", "timeframe").distinct().withColumn("kept", F.lit(True)))
+    monkeypatch.setattr(models, "ensemble_for", fit)
+    for name in ("_walk_forward_of", "run_config_of", "save_final_models"):
+        monkeypatch.setattr(model_jobs, name, lambda *_: None)
+    config = spark.createDataFrame([], "symbol string, timeframe string, optimal_threshold double, n_features int, n_samples long, fold_accuracies array<double>, fold_aucs array<double>")
+    monkeypatch.setattr(model_jobs, "saved_models", lambda *_: {"config": config})
+    resumed = False
+    with pytest.raises(RuntimeError):
+        model_jobs.training_run(spark, "", str(tmp_path), series_at_once=1)
+    resumed = True
+    model_jobs.training_run(spark, "", str(tmp_path), series_at_once=1)
+    assert fitted == [[("A/B", "1h")], [("AB", "1h")]]

@@ -110,13 +110,29 @@ def test_upsert_equals_cleaning_everything(spark):
     assert bar_store.current_commit(spark, root)["max_ingest_seq"] == 7
 
 
+def test_merge_leaves_files_of_other_symbols_alone(spark):
+    t0 = dt.datetime(2025, 1, 1)
+    # Made-up bars for the test, one of them without a symbol.
+    rows = [(s, "1h", t0, 1.0, 2.0, 0.5, 1.5, 10.0, t0, i, "ws_live") for i, s in enumerate(("AAA/USDT", "AAAUSDT", None))]
+    late = [("AAA/USDT", "1h", t0, 1.0, 2.0, 0.5, 1.7, 10.0, t0, 9, "rest_backfill")]
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    files = lambda: {r.symbol: r.f for r in bar_store.read_state(spark, root).select("symbol", F.input_file_name().alias("f")).collect()}
+    sj.upsert_bars(spark, root, _feed(spark, rows))
+    before = files()
+    merged = sj.upsert_bars(spark, root, _feed(spark, late))
+    after = files()
+    assert {s for s in before if before[s] != after[s]} == {"AAA/USDT"} and len(after) == 3
+    assert {r.symbol: r.close for r in merged.collect()} == {"AAA/USDT": 1.7, "AAAUSDT": 1.5, None: 1.5}
+    assert sj.upsert_bars(spark, root, _feed(spark, [])).count() == 3
+
+
 def test_upsert_resumes_after_uncommitted_snapshot(spark):
     t0 = dt.datetime(2025, 1, 1)
     rows = [("AAA/USDT", "1h", t0, 1.0, 2.0, 0.5, 1.5, 10.0, t0, 1, "ws_live")]
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     sj.upsert_bars(spark, root, _feed(spark, rows))
     # A stop after writing the next snapshot but before its commit: the orphan folder is ignored.
-    clean_bars(_feed(spark, rows)).withColumn("close", F.lit(99.0)).write.parquet(f"{root}/snapshot-00000002")
+    clean_bars(_feed(spark, rows)).withColumn("close", F.lit(99.0)).write.parquet(f"{root}/snapshot=00000002")
     assert [r.close for r in bar_store.read_clean(spark, root).collect()] == [1.5]
     again = sj.upsert_bars(spark, root, _feed(spark, rows)).collect()
     assert [r.close for r in again] == [1.5]
