@@ -1,9 +1,9 @@
 """Text quality rules whose cut-offs come with a guarantee.
 
 Fixed limits catch short and repetitive texts.  Further rules measure symbols,
-repeated lines and words, capitals and word length.  For each rule and language
-a labelled holdout picks the strictest cut-off for which an exact binomial bound
-still promises that few good texts are rejected, however many cut-offs were tried.
+repeated lines and words, capitals and word length.  Their cut-offs are tightened
+together, language by language, for as long as an exact binomial bound on texts
+labelled as good still promises that few good texts are rejected.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from candlewick.llm.common import stored
 
 BLANKS = r"[\x20\x09-\x0D]+"
 WORD_MARK = r"[^\x20\x09-\x0D]"
-GRID = 50  # cut-offs tried for each rule, evenly spread over scores from 0 to 1
+GRID = 1000  # steps of a score from 0 to 1
 
 
 def bound(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -81,30 +81,42 @@ def allowed_rejections(n: Column, rate: float, risk: Column) -> Column:
     return F.aggregate(F.sequence(F.lit(0).cast("long"), F.ceil(n * rate)), start, add)["k"]
 
 
+def rule_steps() -> dict[str, Column]:
+    """The scores in whole steps, which cut-offs are counted in."""
+    return {rule: F.ceil(score * GRID).cast("int") for rule, score in rule_scores().items()}
+
+
 def cutoffs(measures: DataFrame, labels: DataFrame, rate: float = 0.01, risk: float = 0.05) -> DataFrame:
-    """``(stratum, limits)``: for each rule the score above which a text is rejected.
+    """``(stratum, limits)``: for each rule, by its place, the step above which a text is rejected.
 
     With probability ``1 - risk`` over the labelled rows, all rules together
-    reject at most a share ``rate`` of the good texts of every stratum.  The risk
-    is divided by the number of strata, rules and cut-offs, the rate by the
-    number of rules.  A stratum with too few good labels gets no limit.
+    reject at most a share ``rate`` of the good texts of every stratum.
+
+    All texts not labelled as good set the order of the cut-offs: at each level
+    every rule rejects the same number of them, from none upwards.  The good
+    texts then test the levels in this order up to the first that fails.  As they
+    had no part in the order, the levels need no correction for their number
+    (fixed-sequence testing), and the risk is divided by the strata only.  A
+    stratum with too few good labels to prove anything rejects nothing.
     """
-    rules = rule_scores()
-    good = labels.where("quality = 1 AND doc_id IS NOT NULL").select("doc_id").distinct()
-    held = measures.join(good, "doc_id").select("stratum", F.explode(F.create_map(*[x for k, v in rules.items() for x in (F.lit(k), F.ceil(v * GRID).cast("int"))])).alias("rule", "step"))
-    counts = stored(held.groupBy("stratum", "rule", "step").agg(F.count("*").alias("n")), "holdout")
-    strata = counts.select("stratum").distinct().count()
-    axis = Window.partitionBy("stratum", "rule")
-    ranked = counts.select(
-        "stratum", "rule", "step", F.sum("n").over(axis).alias("good"),
-        # Good texts that a limit just under this step rejects.
-        F.sum("n").over(axis.orderBy(F.desc("step"))).alias("rejected"),
+    good = labels.where("quality = 1 AND doc_id IS NOT NULL").select("doc_id").distinct().withColumn("good", F.lit(1))
+    profiles = stored(
+        measures.join(good, "doc_id", "left").groupBy("stratum", F.array(*rule_steps().values()).alias("profile"))
+        .agg(F.count("good").alias("good"), (F.count("*") - F.count("good")).alias("other")),
+        "profiles",
     )
-    allowed = ranked.select("stratum", "good").distinct().withColumn("most", allowed_rejections(F.col("good"), rate / len(rules), F.lit(risk / max(1, strata * len(rules) * GRID))))
-    # The limit is the highest step that can't be rejected; steps above it can.
-    fixed = ranked.join(allowed, ["stratum", "good"]).groupBy("stratum", "rule").agg(F.max("most").alias("most"), F.max(F.when(F.col("rejected") > F.col("most"), F.col("step"))).alias("step"))
-    limit = F.when(F.col("most") >= 0, F.coalesce("step", F.lit(0)) / GRID).otherwise(1.0)
-    return fixed.groupBy("stratum").agg(F.map_from_entries(F.collect_list(F.struct("rule", limit.alias("limit")))).alias("limits"))
+    steps = profiles.select("*", F.posexplode("profile").alias("rule", "step"))
+    downwards = Window.partitionBy("stratum", "rule").orderBy(F.desc("step"))
+    # The level at which a rule begins to reject a step: how many other texts reach it.
+    levels = stored(steps.groupBy("stratum", "rule", "step").agg(F.sum("other").alias("n")).select("stratum", "rule", "step", F.sum("n").over(downwards).alias("level")), "levels")
+    first = steps.where("good > 0 AND step > 0").join(levels, ["stratum", "rule", "step"]).groupBy("stratum", "profile").agg(F.min("level").alias("level"), F.first("good").alias("n"))
+    rejected = first.groupBy("stratum", "level").agg(F.sum("n").alias("n")).select("stratum", "level", F.sum("n").over(Window.partitionBy("stratum").orderBy("level")).alias("rejected"))
+    sizes = stored(profiles.groupBy("stratum").agg(F.sum("good").alias("good"), F.sum("other").alias("other")).where("good > 0"), "holdout")
+    allowed = sizes.withColumn("most", allowed_rejections(F.col("good"), rate, F.lit(risk / max(1, sizes.count()))))
+    failed = F.coalesce(F.min(F.when(F.col("rejected") > F.col("most"), F.col("level"))), F.col("other"))
+    stops = allowed.join(rejected, "stratum", "left").groupBy("stratum", "most", "other").agg(failed.alias("failed")).select("stratum", F.when(F.col("most") >= 0, F.col("failed")).otherwise(0).alias("failed"))
+    limits = levels.join(stops, "stratum").groupBy("stratum", "rule").agg(F.coalesce(F.max(F.when(F.col("level") >= F.col("failed"), F.col("step"))), F.lit(0)).alias("limit"))
+    return limits.groupBy("stratum").agg(F.map_from_entries(F.collect_list(F.struct("rule", "limit"))).alias("limits"))
 
 
 def judge(docs: DataFrame, labels: DataFrame, rate: float = 0.01, risk: float = 0.05) -> DataFrame:
@@ -116,9 +128,9 @@ def judge(docs: DataFrame, labels: DataFrame, rate: float = 0.01, risk: float =
     """
     measures = stored(measure(docs), "measures")
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    broke = F.array_compact(F.array(*[F.when(score > F.element_at("limits", F.lit(rule)), F.lit(rule)) for rule, score in rule_scores().items()]))
+    broke = F.array_compact(F.array(*[F.when(step > F.element_at("limits", F.lit(i)), F.lit(rule)) for i, (rule, step) in enumerate(rule_steps().items())]))
     broke = F.coalesce(F.when(F.col("limits").isNotNull(), broke), F.array().cast("array<string>"))
-    return measures.join(cutoffs(measures, labels, rate, risk), "stratum", "left").select(
+    return measures.join(F.broadcast(cutoffs(measures, labels, rate, risk)), "stratum", "left").select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         failed.alias("base_failed"), (~failed & (F.size(broke) == 0)).alias("kept"), broke.alias("broke"),
     )
