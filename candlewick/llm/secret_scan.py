@@ -30,10 +30,10 @@ HEX = re.compile(rb"[0-9a-f]{24,}")
 SHORTEST_VALUE = 6
 
 # A name, an assignment sign, and literals joined by plus signs, or another name.
-LITERAL = rb"\"(?:[^\"\\\n]|\\.){0,4096}\"|'(?:[^'\\\n]|\\.){0,4096}'|`[^`\n]{0,4096}`"
+LITERAL = rb"\"(?:[^\"\\\n]|\\.)*+\"|'(?:[^'\\\n]|\\.)*+'|`[^`\n]*+`"
 ASSIGNMENT = re.compile(
     rb"(?P<name>[A-Za-z_][\w.$-]{0,127})[\"'\]]{0,2}[ \t]*(?::=|=>|=(?!=)|:(?!:))[ \t]*"
-    rb"(?:(?P<text>(?:" + LITERAL + rb")(?:[ \t]*\+[ \t]*(?:" + LITERAL + rb"))*)|(?P<ref>[A-Za-z_][\w.$]{0,127})(?=[ \t]*(?:[;,)}\r\n#]|$))|(?P<bare>[^\s\"'`;,(){}<>\[\]]{8,512}))"
+    rb"(?:(?P<text>(?:" + LITERAL + rb")(?:[ \t]*\+[ \t]*(?:" + LITERAL + rb"))*+)|(?P<ref>[A-Za-z_][\w.$]{0,127})(?=[ \t]*(?:[;,)}\r\n#]|$))|(?P<bare>[^\s\"'`;,(){}<>\[\]]{8,}+))"
 )
 QUOTED = re.compile(LITERAL)
 # How telling a part of a name is, from 0 to 1.
