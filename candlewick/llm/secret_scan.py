@@ -29,17 +29,19 @@ ACCESS = re.compile(rb"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(rb"[0-9a-f]{24,}")
 SHORTEST_VALUE = 6
 
-# A name, an assignment sign, and literals joined by plus signs, or another name.
+PRIVATE_KEY = re.compile(rb"(?s)\s*-----BEGIN [A-Z ]*PRIVATE KEY-----.{16}")
+
+# A name, an assignment sign, and a PEM block over any lines, literals joined by plus signs, or another name.
 LITERAL = rb"\"(?:[^\"\\\n]|\\.)*+\"|'(?:[^'\\\n]|\\.)*+'|`[^`\n]*+`"
 ASSIGNMENT = re.compile(
     rb"(?P<name>[A-Za-z_][\w.$-]{0,127})[\"'\]]{0,2}[ \t]*(?::=|=>|=(?!=)|:(?!:))[ \t]*"
-    rb"(?:(?P<text>(?:" + LITERAL + rb")(?:[ \t]*\+[ \t]*(?:" + LITERAL + rb"))*+)|(?P<ref>[A-Za-z_][\w.$]{0,127})(?=[ \t]*(?:[;,)}\r\n#]|$))|(?P<bare>[^\s\"'`;,(){}<>\[\]]{8,}+))"
+    rb"(?:(?:[\"'`]{1,3}|[|>][+-]?)?\s*(?P<pem>-----BEGIN [A-Z ]*PRIVATE KEY-----(?:[^-]|-(?!----))*+-----END [A-Z ]*PRIVATE KEY-----)|(?P<text>(?:" + LITERAL + rb")(?:[ \t]*\+[ \t]*(?:" + LITERAL + rb"))*+)|(?P<ref>[A-Za-z_][\w.$]{0,127})(?=[ \t]*(?:[;,)}\r\n#]|$))|(?P<bare>[^\s\"'`;,(){}<>\[\]]{8,}+))"
 )
 QUOTED = re.compile(LITERAL)
 # How telling a part of a name is, from 0 to 1.
 NAME_PARTS = {
     "password": 1.0, "passwd": 1.0, "pwd": 0.9, "passphrase": 1.0, "secret": 1.0, "token": 0.9, "apikey": 1.0, "credential": 0.9,
-    "credentials": 0.9, "privatekey": 1.0, "accesskey": 1.0, "authkey": 1.0, "signingkey": 1.0, "encryptionkey": 1.0, "bearer": 0.9, "auth": 0.6, "key": 0.5,
+    "credentials": 0.9, "privatekey": 1.0, "accesskey": 1.0, "authkey": 1.0, "signingkey": 1.0, "encryptionkey": 1.0, "bearer": 0.9, "auth": 0.6, "key": 0.6,
 }
 TELLING = re.compile(rb"pass|pwd|secret|token|key|credential|bearer|auth", re.IGNORECASE)
 NAME_SPLIT = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+|\d+")
@@ -61,7 +63,9 @@ def name_score(name: str) -> float:
 
 
 def literal_score(value: bytes) -> float:
-    """0 to 1 by length and by bits of information per character; 0 for placeholders and prose."""
+    """0 to 1 by length and by bits of information per character; 0 for placeholders and prose, 1 for private keys in PEM form."""
+    if PRIVATE_KEY.match(value):
+        return 1.0
     if len(value) < SHORTEST_VALUE or b" " in value or PLACEHOLDER.match(value):
         return 0.0
     bits = -sum(n / len(value) * math.log2(n / len(value)) for n in Counter(value).values())
@@ -79,7 +83,7 @@ def assigned_literals(text: bytes, least: float = 0.55) -> list[Span]:
         if m["text"]:
             pieces = [(q.start() + 1, q.end() - 1) for q in QUOTED.finditer(text, *m.span("text"))]
         else:
-            pieces = [m.span("bare" if m["bare"] else "ref")]
+            pieces = [m.span(next(k for k in ("pem", "bare", "ref") if m[k]))]
         values.setdefault(m["name"], []).append((pieces[0][0], pieces[-1][1], b"".join(text[a:b] for a, b in pieces)))
     found = []
     for name, literals in values.items():
