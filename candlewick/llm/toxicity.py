@@ -2,8 +2,9 @@
 
 A disguised word is a noisy copy of a plain one: digits and signs stand for
 letters, letters repeat, blanks or dots come between them.  Each disguised
-token spans a lattice of readings; a Viterbi search under a letter model of the
-corpus picks the likeliest.  A logistic model over restored words and word
+token spans a lattice of readings, and so does a run of single characters, whose
+separators may be word borders or not; a Viterbi search under a letter model of
+the corpus picks the likeliest.  A logistic model over restored words and word
 beginnings then scores the text.
 """
 
@@ -21,16 +22,16 @@ from pyspark.sql import functions as F
 
 from candlewick.llm.common import byte_texts, free_name, stored
 
-# Letters that a sign may stand for; an empty reading drops the sign.
+# Letters that a sign may stand for; an empty reading drops the sign.  A blank
+# between single characters is a word border or nothing.
 READINGS = {
     "0": ("o",), "1": ("i", "l"), "3": ("e",), "4": ("a",), "5": ("s",), "7": ("t",), "8": ("b",), "9": ("g",),
     "@": ("a",), "$": ("s",), "!": ("i", "l"), "|": ("i", "l"), "+": ("t",), "€": ("e",),
-    "*": ("a", "e", "i", "o", "u", ""), ".": ("",), "-": ("",), "_": ("",),
+    "*": ("a", "e", "i", "o", "u", ""), ".": ("",), "-": ("",), "_": ("",), " ": ("", " "),
 }
-SPACED = re.compile(r"(?<!\S)(?:[^\W_]|[@$!|+*])(?:[ .\-_*](?:[^\W_]|[@$!|+*])){3,}(?!\S)")
+SPACED = re.compile(r"(?<!\S)(?:[^\W_]|[@$!|+*])(?:[ .\-_*](?:[^\W_]|[@$!|+*])){2,}(?!\S)")
 MARKS_AROUND = re.compile(r"^(?:([^\w\s])\1{2,}|[\"'(\[{<,;:.?!¿¡])+|(?:([^\w\s])\2{2,}|[\"')\]}>,;:.?!])+$")
 DISGUISED = re.compile(r"(?=.*[^\W\d_])(?:.*[0134578@$!|+€*._\-9]|.*(.)\1\1)")
-LONGEST_WORD = 24
 SYMBOLS = 27  # a to z, and anything else as a word border
 PREFIXES = (4, 5, 6, 7)
 CACHED_TOKENS = 100_000
@@ -63,18 +64,19 @@ def letter_model(docs: DataFrame) -> np.ndarray:
 
 
 def restore(word: str, letters: np.ndarray) -> str:
-    """The likeliest plain reading of one token under the letter model.
+    """The likeliest plain reading of one token, or of single characters with blanks between, under the letter model.
 
     Three or more equal letters stand for one or two of them.  Readings are
     compared by their mean over letters, so that dropping signs isn't free.
     """
-    best: dict[tuple[int, int], tuple[float, str]] = {(0, 0): (0.0, "")}
+    # By the last two letters: score, number of letters, and the reading as (all before, last part).
+    best: dict[tuple[int, int], tuple[float, int, tuple | None]] = {(0, 0): (0.0, 0, None)}
     for char, run in groupby(word):
         n = len(list(run))
         plain = READINGS.get(char, (char,))
         options = {p * k for p in plain for k in ((1, 2) if n > 2 else (n,))}
-        after: dict[tuple[int, int], tuple[float, str]] = {}
-        for state, (score, text) in best.items():
+        after: dict[tuple[int, int], tuple[float, int, tuple | None]] = {}
+        for state, (score, size, parts) in best.items():
             for option in options:
                 (a, b), total = state, score
                 for letter in option:
@@ -82,22 +84,28 @@ def restore(word: str, letters: np.ndarray) -> str:
                     total += letters[a, b, c]
                     a, b = b, c
                 if (a, b) not in after or total > after[a, b][0]:
-                    after[a, b] = (total, text + option)
+                    after[a, b] = (total, size + len(option.strip()), (parts, option))
         best = after
 
-    def mean(reading: tuple[tuple[int, int], tuple[float, str]]) -> float:
-        (a, b), (score, text) = reading
-        return (score + letters[a, b, 0]) / (len(text) + 1)
+    def mean(reading: tuple[tuple[int, int], tuple[float, int, tuple | None]]) -> float:
+        (a, b), (score, size, _) = reading
+        return (score + letters[a, b, 0]) / (size + 1)
 
-    return max(best.items(), key=mean)[1][1]
+    parts, text = max(best.items(), key=mean)[1][2], []
+    while parts:
+        parts, last = parts
+        text.append(last)
+    return "".join(reversed(text))
 
 
 def restored_words(text: str, plain: Callable[[str], str]) -> set[str]:
-    """The distinct words of a text after ``plain`` has read each token; spaced-out words are joined first."""
+    """The distinct words of a text after ``plain`` has read each token and each run of single characters."""
     tokens = set(text.split())
-    if sum(len(t) == 1 for t in tokens) > 2 or any(len(t) > 6 and t[1] in ".-_*" for t in tokens):
-        tokens.update(re.sub(r"[ .\-_*]", "", m[0]) for m in SPACED.finditer(text))
-    return set(map(plain, tokens))
+    words = set(map(plain, tokens))
+    if sum(len(t) == 1 for t in tokens) > 1 or any(len(t) > 4 and t[1] in ".-_*" for t in tokens):
+        for run in {" ".join(m[0][::2]) for m in SPACED.finditer(text)}:
+            words.update(plain(run).split())
+    return words
 
 
 def _reader(letters: np.ndarray) -> Callable[[str], str]:
@@ -106,8 +114,9 @@ def _reader(letters: np.ndarray) -> Callable[[str], str]:
 
     def plain(token: str) -> str:
         if (word := seen.get(token)) is None:
-            word = token if token.isalpha() else MARKS_AROUND.sub("", token)
-            if len(word) <= LONGEST_WORD and DISGUISED.match(word):
+            spaced = " " in token
+            word = token if spaced or token.isalpha() else MARKS_AROUND.sub("", token)
+            if spaced or DISGUISED.match(word):
                 word = restore(word, letters)
             if len(seen) > CACHED_TOKENS:
                 seen.clear()
