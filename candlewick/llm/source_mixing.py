@@ -8,14 +8,19 @@ sample holds the wanted number of tokens.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlewick.llm.common import free_name, stored
 
+log = logging.getLogger(__name__)
+
 AXES = ("source", "lang", "topic")
+PATIENCE = 10  # sweeps without a smaller gap after which raking ends
 WORD = r"[^\x20\x09-\x0D]+"
 # Marks of a topic, tried in this order; a text without any is general prose.
 TOPIC_MARKS = {
@@ -58,25 +63,43 @@ def tempered_targets(cells: DataFrame, axis: str, power: float) -> DataFrame:
     return share.select(axis, (F.col("mass") / total).alias("target"))
 
 
-def rake(cells: DataFrame, targets: Mapping[str, DataFrame], sweeps: int = 8) -> DataFrame:
+def rake(cells: DataFrame, targets: Mapping[str, DataFrame], tolerance: float = 1e-3) -> DataFrame:
     """``cells`` with a ``weight`` that brings every marginal of weighted tokens to its target share.
 
     ``cells`` holds a row for each combination of values with its ``tokens``;
     values without a target get weight 0.  Each sweep scales all marginals in
-    turn; the last one scaled is met exactly.
+    turn, until none is off its target by more than a share ``tolerance`` of it.
+    Where targets contradict each other the gap stops shrinking; what is left of
+    it is logged as a warning.
     """
     total = float(cells.agg(F.sum("tokens")).first()[0] or 0)
     cells = cells.withColumn("weight", F.lit(1.0))
     goals = {axis: stored(goal, "targets") for axis, goal in targets.items()}
-    for _ in range(sweeps):
+    gaps: list[float] = []
+    while total:
         for axis, goal in goals.items():
             now = cells.groupBy(axis).agg(F.sum(F.col("weight") * F.col("tokens")).alias("now"))
             scale = now.join(goal, axis).select(axis, F.when(F.col("now") > 0, F.col("target") * total / F.col("now")).otherwise(0.0).alias("scale"))
             cells = cells.join(scale, axis, "left").withColumn("weight", F.col("weight") * F.coalesce("scale", F.lit(0.0))).drop("scale")
         cells = stored(cells, "raked")
+        gaps.append(largest_gap(cells, goals, total))
+        if gaps[-1] <= tolerance:
+            break
+        if len(gaps) > PATIENCE and min(gaps[-PATIENCE:]) > 0.999 * min(gaps[:-PATIENCE]):
+            log.warning("The targets of the mix can't all be met: a share is off by %.2g of its target", gaps[-1])
+            break
     return cells
 
 
+def largest_gap(cells: DataFrame, goals: Mapping[str, DataFrame], total: float) -> float:
+    """How far the weighted tokens of any value are from their target, as a share of it."""
+    gaps = []
+    for axis, goal in goals.items():
+        now = cells.groupBy(axis).agg(F.sum(F.col("weight") * F.col("tokens")).alias("now"))
+        gaps.append(goal.where("target > 0").join(now, axis, "left").select(F.abs(F.coalesce("now", F.lit(0.0)) / (F.col("target") * total) - 1).alias("gap")))
+    return reduce(DataFrame.unionAll, gaps).agg(F.max("gap")).first()[0] or 0.0
+
+
 def calibrate(cells: DataFrame, token_share: float) -> DataFrame:
     """``cells`` with a ``probability`` per document, so that the sample is expected to hold ``token_share`` of all tokens.
 
