@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +25,16 @@ def byte_texts(column: pa.Array) -> Iterator[bytes]:
         yield value.as_py() or b""
 
 
+def all_finite(vector: Column) -> Column:
+    """Whether a vector is there and holds neither nulls nor NaN nor infinities."""
+    return F.coalesce(F.forall(vector, lambda c: F.coalesce(F.abs(c.cast("double")) < float("inf"), F.lit(False))), F.lit(False))
+
+
+def vector_cells(column: pa.Array, width: int) -> np.ndarray:
+    """An Arrow column of equally long vectors as a matrix with one row each."""
+    return column.flatten().to_numpy(zero_copy_only=False).reshape(-1, width)
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once to the shared checkpoint folder and return it as read back.
 

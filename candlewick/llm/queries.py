@@ -4,7 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from candlewick.llm import benchmark_overlap, hidden_markov, quality_rules, repeated_passages, secret_scan, simhash_tiles, source_mixing, toxicity
+from candlewick.llm import (
+    benchmark_overlap,
+    embedding_whitening,
+    hidden_markov,
+    quality_rules,
+    repeated_passages,
+    secret_scan,
+    shallot_clusters,
+    simhash_tiles,
+    source_mixing,
+    toxicity,
+)
 from candlewick.llm.common import id_remainder
 from candlewick.sources.tables import read_table
 
@@ -48,3 +59,13 @@ def repeated_passage_report(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_overlap_report(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents hold ten words in a row, or a whole shorter item, of the benchmark."""
     return benchmark_overlap.overlap_report(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The sixteen leading whitened components of every embedding."""
+    return embedding_whitening.whiten(read_table(spark, folder, "embeddings"))
+
+
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """The cluster of every embedding after five exact rounds of k-means with forty centroids."""
+    return shallot_clusters.cluster(read_table(spark, folder, "embeddings"))
