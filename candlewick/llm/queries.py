@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from candlewick.llm import (
     benchmark_overlap,
+    disclosure_control,
     embedding_whitening,
     hidden_markov,
     quality_rules,
@@ -69,3 +70,8 @@ def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """The cluster of every embedding after five exact rounds of k-means with forty centroids."""
     return shallot_clusters.cluster(read_table(spark, folder, "embeddings"))
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document holds personal data, or words that give it away."""
+    return disclosure_control.personal_data_report(read_table(spark, folder, "documents"))
