@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from candlewick import INDICATORS, SERIES_KEYS
+from candlewick.operators.known_bars import values_when_scored
 from candlewick.plans import signals
 from candlewick.session import use_utc
 from candlewick.sources.tables import read_table
@@ -56,3 +58,11 @@ def monthly_signal_performance(spark: SparkSession, tables: str) -> DataFrame:
 
 def approx_signal_auc(spark: SparkSession, tables: str) -> DataFrame:
     return signals.approx_signal_auc(*_inputs(spark, tables))
+
+
+def point_in_time_features(spark: SparkSession, tables: str) -> DataFrame:
+    """The indicators each logged prediction could see, from the bars that had arrived when it was scored."""
+    use_utc(spark)
+    logged = read_table(spark, tables, "signal_log").dropDuplicates(["prediction_id"]).select("prediction_id", *SERIES_KEYS, "bar_time", "scored_at")
+    values = values_when_scored(logged, read_table(spark, tables, "bar_feed"))
+    return logged.join(values, "prediction_id").select("prediction_id", *SERIES_KEYS, "bar_time", "scored_at", "close", *INDICATORS)
