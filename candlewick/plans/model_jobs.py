@@ -8,6 +8,7 @@ fitted once per input folder and session checkpoint root (see
 
 from __future__ import annotations
 
+import json
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -20,6 +21,7 @@ from candlewick.operators import forest as fr
 from candlewick.plans import models as md
 from candlewick.plans.models import GROUP, SERIES
 from candlewick.session import scratch_path
+from candlewick.sources.files import exists, list_names, series_folder, write_new_file
 
 MODEL_PROBABILITY = {
     "random_forest": "p_random_forest",
@@ -300,36 +302,19 @@ def _with_candidates(spark: SparkSession, tables: str, keys: DataFrame) -> DataF
 
 def committed_series(spark: SparkSession, out: str) -> dict[tuple[str, str], dict]:
     """Latest commit of every series under a training output folder."""
-    import json
-
-    from candlewick.sources.bar_store import _fs, _read_file
-
-    fs, root, _ = _fs(spark, posixpath.join(out, "committed"))
-    found = {}
-    if not fs.exists(root):
-        return found
-    for series_dir in fs.listStatus(root):
-        commits = [s.getPath().getName() for s in fs.listStatus(series_dir.getPath()) if s.getPath().getName().endswith(".json")]
-        if not commits:
-            continue
-        latest = max(commits, key=lambda n: int(n.split(".")[0]))
-        info = json.loads(_read_file(spark, posixpath.join(str(series_dir.getPath()), latest)))
-        found[(info["symbol"], info["timeframe"])] = info
-    return found
+    folder = posixpath.join(out, "committed")
+    if not exists(spark, folder):
+        return {}
+    commits = spark.read.schema("symbol string, timeframe string, run string, bars string").json(posixpath.join(folder, "*"))
+    latest = commits.groupBy(*SERIES).agg(F.max_by(F.struct("run", "bars"), "_metadata.file_name").alias("commit"))
+    return {(r["symbol"], r["timeframe"]): r["commit"].asDict() for r in latest.collect()}
 
 
 def _commit_series(spark: SparkSession, out: str, symbol: str, timeframe: str, run: str, digest: str) -> None:
-    import json
-
-    from candlewick.sources.bar_store import _fs, _write_new_file, series_folder
-
     folder = posixpath.join(out, "committed", series_folder(symbol, timeframe))
-    fs, p, _ = _fs(spark, folder)
-    n = 0
-    if fs.exists(p):
-        n = max([int(s.getPath().getName().split(".")[0]) for s in fs.listStatus(p) if s.getPath().getName().endswith(".json")] or [0])
     body = json.dumps({"symbol": symbol, "timeframe": timeframe, "run": run, "bars": digest})
-    if not _write_new_file(spark, posixpath.join(folder, f"{n + 1:08d}.json"), body):
+    number = sum(name.endswith(".json") for name in list_names(spark, folder)) + 1
+    if not write_new_file(spark, posixpath.join(folder, f"{number:08d}.json"), body):
         raise RuntimeError(f"series {symbol} {timeframe} was committed concurrently")
 
 

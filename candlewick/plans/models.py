@@ -31,7 +31,7 @@ from candlewick.operators import forest as fr
 from candlewick.plans.bar_jobs import clean_bars_of, trainable_of
 from candlewick.plans.training_jobs import selected_features
 from candlewick.session import checkpoint_root
-from candlewick.sources.bar_store import _fs, _read_file, _write_new_file
+from candlewick.sources.files import exists, read_file, write_new_file
 
 SERIES = list(SERIES_KEYS)
 GROUP = [*SERIES, "fold"]
@@ -116,12 +116,11 @@ def committed_folder(spark: SparkSession, root: str, name: str, write: Callable[
     touches the committed one.
     """
     marker = posixpath.join(root, f"{name}.committed")
-    fs, path, _ = _fs(spark, marker)
-    if not fs.exists(path):
+    if not exists(spark, marker):
         attempt = f"{name}-{uuid.uuid4().hex}"
         write(posixpath.join(root, attempt))
-        _write_new_file(spark, marker, attempt)
-    return posixpath.join(root, _read_file(spark, marker))
+        write_new_file(spark, marker, attempt)
+    return posixpath.join(root, read_file(spark, marker))
 
 
 def fit_ensemble(spark: SparkSession, tables: str, root: str, only: DataFrame | None = None) -> Ensemble:

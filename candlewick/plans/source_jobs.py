@@ -1,5 +1,5 @@
 """Jobs over the other landed inputs: trades, history pages and CSV lines,
-plus resampling and the incremental bar store.
+plus resampling and the stored bars table.
 
 Every job takes a session and the folder of landed tables.  Persisted
 outputs go under the session's checkpoint folder (or an explicit ``output``)
@@ -8,6 +8,7 @@ and are returned as read back.
 
 from __future__ import annotations
 
+import hashlib
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,9 +20,9 @@ from candlewick.operators import labelling as lb
 from candlewick.operators.indicators import with_indicators
 from candlewick.operators.resample import resample_bars
 from candlewick.plans.bar_jobs import FEATURE_COLUMNS, LABELLED_COLUMNS, clean_bars_of, persist_partitioned
-from candlewick.session import scratch_path, use_utc
+from candlewick.session import checkpoint_root, scratch_path, use_utc
 from candlewick.sources import bar_pages as bp
-from candlewick.sources import bar_store as store
+from candlewick.sources import bars_table
 from candlewick.sources import csv_lines as cl
 from candlewick.sources import trades as tr
 from candlewick.sources.tables import read_table
@@ -108,8 +109,12 @@ def csv_to_labelled(spark: SparkSession, tables: str, output: str | None = None)
     return persist_partitioned(spark, labelled, "labelled", posixpath.join(root, "labelled"))
 
 
-def upsert_bars(spark: SparkSession, store_root: str, batch: DataFrame) -> DataFrame:
-    """Merge a batch of raw bar-feed arrivals into the store and return the clean table."""
+def upsert_bars(spark: SparkSession, table: str, batch: DataFrame, batch_name: str) -> DataFrame:
+    """Merge raw arrivals into the stored bars at ``table`` and return its clean bars.
+
+    After a stop, run the batch again under the same name.
+    """
     use_utc(spark)
-    store.merge_batch(spark, store_root, batch)
-    return store.read_clean(spark, store_root)
+    staging = posixpath.join(checkpoint_root(spark), "candlewick", "merges", hashlib.sha1(table.encode()).hexdigest(), batch_name)
+    bars_table.merge_batch(spark, table, batch, staging)
+    return bars_table.read_clean(spark, table)

@@ -1,106 +1,75 @@
 """Live bar feed: keeping the clean bars, their features and live scores current.
 
-The feed is read in arrival (``ingest_seq``) order.  Every micro-batch is
-merged into the committed bar store (``sources.bar_store``), whose merge
-keeps the largest ``ingest_seq`` per bar and is idempotent, so a batch
-replayed after a restart changes nothing.  Features depend on all earlier
-bars of a series (the EMAs never forget), so a batch recomputes the
-indicators of the series it touched and replaces those series in the
-feature table; untouched series are left as they are.
+Every micro-batch is merged into the stored bars table (``sources.bars_table``),
+where the largest ``ingest_seq`` of a bar wins, so a batch replayed after a
+restart changes nothing.  A corrected bar changes the indicators of later ones,
+so the features of the symbols that a batch touches are computed again and
+replace what was stored of them.
 """
 
 from __future__ import annotations
 
-import json
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from candlewick import INDICATORS, SERIES_KEYS
+from candlewick import BAR_VALUES, CANDIDATE_FEATURES, INDICATORS, SERIES_KEYS
+from candlewick.functions.columns import all_positive
 from candlewick.operators.indicators import with_indicators
-from candlewick.sources import bar_store as store
-from candlewick.sources.bar_store import _fs, _read_file, _write_new_file
+from candlewick.sources.bars_table import merge_batch, of_symbols, read_arrivals, read_clean, replace_symbols
 
 FEATURE_COLUMNS = (*SERIES_KEYS, "open_time", "close", *INDICATORS)
 
 
-def run_bar_ingest(feed: DataFrame, store_root: str, checkpoint: str) -> StreamingQuery:
-    """Upsert every batch of the feed into the store at ``store_root``."""
+def _staging(checkpoint: str, batch_id: int) -> str:
+    return posixpath.join(f"{checkpoint}-merges", str(batch_id))
+
+
+def run_bar_ingest(feed: DataFrame, table: str, checkpoint: str) -> StreamingQuery:
+    """Merge every batch of the feed into the bars at ``table``."""
     spark = feed.sparkSession
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        store.merge_batch(spark, store_root, batch)
+        merge_batch(spark, table, batch, _staging(checkpoint, batch_id))
 
     return feed.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint).start()
 
 
-def _feature_commit(spark: SparkSession, root: str, symbol: str, timeframe: str) -> str | None:
-    fs, p, _ = _fs(spark, posixpath.join(root, "series", store.series_folder(symbol, timeframe)))
-    if not fs.exists(p):
-        return None
-    names = sorted(s.getPath().getName() for s in fs.listStatus(p) if s.getPath().getName().endswith(".json"))
-    if not names:
-        return None
-    return json.loads(_read_file(spark, posixpath.join(str(p), names[-1])))["path"]
-
-
-def update_features(spark: SparkSession, store_root: str, feature_root: str, touched: DataFrame, batch_id: int) -> None:
-    """Recompute the indicators of the ``touched`` series and commit them per series."""
-    series = [(r.symbol, r.timeframe) for r in touched.select(*SERIES_KEYS).distinct().collect()]
-    if not series:
-        return
-    keys = spark.createDataFrame(series, "symbol string, timeframe string")
-    bars = store.read_clean(spark, store_root).join(keys, list(SERIES_KEYS), "left_semi")
-    feats = with_indicators(bars).select(*FEATURE_COLUMNS)
-    path = posixpath.join(feature_root, "data", f"batch={batch_id:010d}")
-    feats.repartition(*SERIES_KEYS).write.mode("overwrite").parquet(path)
-    for symbol, timeframe in series:
-        folder = posixpath.join(feature_root, "series", store.series_folder(symbol, timeframe))
-        fs, p, _ = _fs(spark, folder)
-        n = len([s for s in fs.listStatus(p)]) if fs.exists(p) else 0
-        body = json.dumps({"symbol": symbol, "timeframe": timeframe, "path": path})
-        _write_new_file(spark, posixpath.join(folder, f"{n + 1:08d}.json"), body)
-
-
-def read_features(spark: SparkSession, feature_root: str) -> DataFrame:
-    """The current feature rows: per series, the rows of its latest commit."""
-    fs, p, _ = _fs(spark, posixpath.join(feature_root, "series"))
-    if not fs.exists(p):
-        raise FileNotFoundError(f"no committed features under {feature_root}")
-    latest: dict[str, list[tuple[str, str]]] = {}
-    for folder in fs.listStatus(p):
-        names = sorted(s.getPath().getName() for s in fs.listStatus(folder.getPath()) if s.getPath().getName().endswith(".json"))
-        info = json.loads(_read_file(spark, posixpath.join(str(folder.getPath()), names[-1])))
-        latest.setdefault(info["path"], []).append((info["symbol"], info["timeframe"]))
-    parts = []
-    for path, series in latest.items():
-        keys = spark.createDataFrame(series, "symbol string, timeframe string")
-        parts.append(spark.read.parquet(path).join(keys, list(SERIES_KEYS), "left_semi"))
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out.select(*FEATURE_COLUMNS)
-
-
-def run_feature_update(feed: DataFrame, store_root: str, feature_root: str, checkpoint: str) -> StreamingQuery:
-    """Merge each batch into the bar store, then refresh the features of the series it touched."""
+def update_features(spark: SparkSession, bars: str, features: str, symbols: list[str | None]) -> None:
+    """Compute the features of ``symbols`` again from the stored bars.
+
+    Invalid bars are stored without a close, so a symbol that lost all its bars is replaced too.
+    """
+    arrivals = of_symbols(read_arrivals(spark, bars), symbols)
+    known = with_indicators(arrivals.where(all_positive(BAR_VALUES))).select(*FEATURE_COLUMNS)
+    gone = arrivals.where(~all_positive(BAR_VALUES)).select(*SERIES_KEYS, "open_time")
+    replace_symbols(known.unionByName(gone, allowMissingColumns=True), features)
+
+
+def read_features(spark: SparkSession, features: str) -> DataFrame:
+    values = ", ".join(f"{c} double" for c in ("close", *INDICATORS))
+    table = spark.read.schema(f"symbol string, timeframe string, open_time timestamp, {values}").parquet(features)
+    return table.where("close IS NOT NULL").select(*FEATURE_COLUMNS)
+
+
+def run_feature_update(feed: DataFrame, bars: str, features: str, checkpoint: str) -> StreamingQuery:
+    """Merge each batch into the stored bars, then bring the features of its symbols up to date."""
     spark = feed.sparkSession
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        store.merge_batch(spark, store_root, batch)
-        update_features(spark, store_root, feature_root, batch, batch_id)
-        batch.unpersist()
+        symbols = merge_batch(spark, bars, batch, _staging(checkpoint, batch_id))
+        if symbols:
+            update_features(spark, bars, features, symbols)
 
     return feed.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint).start()
 
 
-def run_live_scores(feed: DataFrame, store_root: str, models_root: str, signals: str, checkpoint: str) -> StreamingQuery:
+def run_live_scores(feed: DataFrame, bars: str, models_root: str, signals: str, checkpoint: str) -> StreamingQuery:
     """Score every bar a batch closed or corrected in a trained series, appending signals.
 
-    Each batch merges into the store, recomputes the touched trained series'
+    Each batch merges into the stored bars, recomputes the touched trained series'
     features and scores the batch's bars with the saved models; the signal
     rows of a batch go to their own folder, so a replay overwrites them.
     """
@@ -112,14 +81,12 @@ def run_live_scores(feed: DataFrame, store_root: str, models_root: str, signals:
 
     def score(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        store.merge_batch(spark, store_root, batch)
+        merge_batch(spark, bars, batch, _staging(checkpoint, batch_id))
         keys = batch.select(*SERIES_KEYS, "open_time").distinct().join(trained, list(SERIES_KEYS), "left_semi")
         series = keys.select(*SERIES_KEYS).distinct()
-        bars = store.read_clean(spark, store_root).join(series, list(SERIES_KEYS), "left_semi")
-        feats = with_indicators(bars).join(keys, [*SERIES_KEYS, "open_time"], "left_semi")
+        history = read_clean(spark, bars).join(series, list(SERIES_KEYS), "left_semi")
+        feats = with_indicators(history).join(keys, [*SERIES_KEYS, "open_time"], "left_semi")
         names = saved["features"].select(*SERIES_KEYS, "names")
-        from candlewick import CANDIDATE_FEATURES
-
         values = F.create_map(*[x for c in CANDIDATE_FEATURES for x in (F.lit(c), F.col(c).cast("double"))])
         ready = feats.join(names, list(SERIES_KEYS)).filter(F.forall("names", lambda n: F.element_at(values, n).isNotNull())).drop("names")
         scored = score_saved(saved, ready).select(

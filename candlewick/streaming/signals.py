@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from candlewick import SERIES_KEYS
 from candlewick.functions.columns import blend, threshold_label
-from candlewick.sources import bar_store as store
+from candlewick.sources.bars_table import read_clean
 from candlewick.sources.signal_log import PREDICTION_COLUMNS, bar_outcomes
 
 
@@ -33,10 +33,10 @@ def run_prediction_landing(predictions: DataFrame, table: str, checkpoint: str)
     return predictions.writeStream.foreachBatch(land).option("checkpointLocation", checkpoint).start()
 
 
-def daily_report(spark: SparkSession, predictions_table: str, store_root: str) -> DataFrame:
+def daily_report(spark: SparkSession, predictions_table: str, bars: str) -> DataFrame:
     """Settled predictions, positives, signals and hits per (symbol, model_version, UTC day)."""
     preds = spark.read.parquet(predictions_table).select(*PREDICTION_COLUMNS).dropDuplicates(["prediction_id"])
-    outcomes = bar_outcomes(store.read_clean(spark, store_root))
+    outcomes = bar_outcomes(read_clean(spark, bars))
     settled = preds.join(outcomes, [*SERIES_KEYS, "bar_time"], "inner")
     settled = settled.withColumn("label", threshold_label("next_return")).withColumn(
         "signal", (blend() > F.col("threshold")).cast("int")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from candlewick.plans import bar_sql
 from candlewick.plans import source_jobs as sj
 from candlewick.plans import source_sql as sql
-from candlewick.sources import bar_store
+from candlewick.sources import bars_table
 from candlewick.sources.bar_feed import clean_bars
 from tests.conftest import assert_frames_match, compare_with_sql
 
@@ -101,13 +101,13 @@ def test_upsert_equals_cleaning_everything(spark):
         ("AAA/USDT", "1h", t0 + 2 * hour, 1.0, 2.0, 0.5, 1.7, 11.0, t0, 6, "rest_backfill"),
     ]
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    sj.upsert_bars(spark, root, _feed(spark, early))
-    once = sj.upsert_bars(spark, root, _feed(spark, late)).toPandas()
-    twice = sj.upsert_bars(spark, root, _feed(spark, late)).toPandas()
+    sj.upsert_bars(spark, root, _feed(spark, early), "early")
+    once = sj.upsert_bars(spark, root, _feed(spark, late), "late").toPandas()
+    twice = sj.upsert_bars(spark, root, _feed(spark, late), "late").toPandas()
     expected = clean_bars(_feed(spark, early + late)).toPandas()
     assert_frames_match(once, expected, ["symbol", "timeframe", "open_time"])
     assert_frames_match(twice, expected, ["symbol", "timeframe", "open_time"])
-    assert bar_store.current_commit(spark, root)["max_ingest_seq"] == 7
+    assert bars_table.highest_applied(spark, root) == 7
 
 
 def test_merge_leaves_files_of_other_symbols_alone(spark):
@@ -116,26 +116,33 @@ def test_merge_leaves_files_of_other_symbols_alone(spark):
     rows = [(s, "1h", t0, 1.0, 2.0, 0.5, 1.5, 10.0, t0, i, "ws_live") for i, s in enumerate(("AAA/USDT", "AAAUSDT", None))]
     late = [("AAA/USDT", "1h", t0, 1.0, 2.0, 0.5, 1.7, 10.0, t0, 9, "rest_backfill")]
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    files = lambda: {r.symbol: r.f for r in bar_store.read_state(spark, root).select("symbol", F.input_file_name().alias("f")).collect()}
-    sj.upsert_bars(spark, root, _feed(spark, rows))
+    files = lambda: {r.symbol: r.f for r in bars_table.read_arrivals(spark, root).select("symbol", F.input_file_name().alias("f")).collect()}
+    sj.upsert_bars(spark, root, _feed(spark, rows), "first")
     before = files()
-    merged = sj.upsert_bars(spark, root, _feed(spark, late))
+    merged = sj.upsert_bars(spark, root, _feed(spark, late), "late")
     after = files()
     assert {s for s in before if before[s] != after[s]} == {"AAA/USDT"} and len(after) == 3
     assert {r.symbol: r.close for r in merged.collect()} == {"AAA/USDT": 1.7, "AAAUSDT": 1.5, None: 1.5}
-    assert sj.upsert_bars(spark, root, _feed(spark, [])).count() == 3
+    assert sj.upsert_bars(spark, root, _feed(spark, []), "none").count() == 3
 
 
-def test_upsert_resumes_after_uncommitted_snapshot(spark):
+def test_a_rerun_brings_back_what_a_stop_cut_from_the_table(spark, monkeypatch):
     t0 = dt.datetime(2025, 1, 1)
-    rows = [("AAA/USDT", "1h", t0, 1.0, 2.0, 0.5, 1.5, 10.0, t0, 1, "ws_live")]
+    # Made-up bars for the test.
+    rows = [("AAA/USDT", "1h", t0 + dt.timedelta(hours=i), 1.0, 2.0, 0.5, 1.5, 10.0, t0, i, "ws_live") for i in range(3)]
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    sj.upsert_bars(spark, root, _feed(spark, rows))
-    # A stop after writing the next snapshot but before its commit: the orphan folder is ignored.
-    clean_bars(_feed(spark, rows)).withColumn("close", F.lit(99.0)).write.parquet(f"{root}/snapshot=00000002")
-    assert [r.close for r in bar_store.read_clean(spark, root).collect()] == [1.5]
-    again = sj.upsert_bars(spark, root, _feed(spark, rows)).collect()
-    assert [r.close for r in again] == [1.5]
+    sj.upsert_bars(spark, root, _feed(spark, rows[:2]), "first")
+
+    def stop_half_way(staged, table):
+        # The old partition is gone and the new one not yet there.
+        spark.createDataFrame([rows[0][:8] + (0,)], bars_table.ARRIVAL_SCHEMA).write.mode("overwrite").partitionBy("symbol").parquet(table)
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as m, pytest.raises(RuntimeError):
+        m.setattr(bars_table, "replace_symbols", stop_half_way)
+        sj.upsert_bars(spark, root, _feed(spark, rows[2:]), "second")
+    assert bars_table.read_clean(spark, root).count() == 1
+    assert sj.upsert_bars(spark, root, _feed(spark, rows[2:]), "second").count() == 3
 
 
 def test_upsert_stand_in_matches_clean_bars(spark, sf01):
@@ -144,8 +151,8 @@ def test_upsert_stand_in_matches_clean_bars(spark, sf01):
     feed = spark.read.parquet(f"{sf01}/bar_feed.parquet")
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     cutoff = F.to_timestamp(F.lit("2025-12-15 00:00:00"))
-    upsert_bars(spark, root, feed.filter(F.col("received_at") < cutoff))
-    merged = upsert_bars(spark, root, feed.filter(F.col("received_at") >= cutoff))
+    upsert_bars(spark, root, feed.filter(F.col("received_at") < cutoff), "early")
+    merged = upsert_bars(spark, root, feed.filter(F.col("received_at") >= cutoff), "late")
     compare_with_sql(merged, bar_sql.CLEAN_BARS_SQL, sf01, BAR)
 
 
