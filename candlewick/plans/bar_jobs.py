@@ -12,10 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlewick import BAR_VALUES, INDICATORS, SERIES_KEYS
+from candlewick.operators import drift
 from candlewick.operators import folds as fo
 from candlewick.operators import labelling as lb
 from candlewick.operators.indicators import with_indicators
 from candlewick.session import scratch_path, use_utc
+from candlewick.sources import backfill
 from candlewick.sources import bar_feed as bf
 from candlewick.sources.tables import read_table
 
@@ -106,3 +108,14 @@ def latest_indicator_snapshot(spark: SparkSession, tables: str) -> DataFrame:
     return latest.join(instruments, "symbol", "left").select(
         *SERIES_KEYS, "open_time", "close", "market", "status", *INDICATORS
     )
+
+
+def feature_drift_report(spark: SparkSession, tables: str) -> DataFrame:
+    """How far each feature has moved from its earlier values, month by month."""
+    return drift.monthly_drift(labelled_of(spark, tables))
+
+
+def backfill_plan(spark: SparkSession, tables: str) -> DataFrame:
+    """The fewest history requests that fill the holes of each series."""
+    use_utc(spark)
+    return backfill.backfill_plan(read_table(spark, tables, "bar_feed"))

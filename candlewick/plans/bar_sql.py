@@ -225,3 +225,47 @@ SELECT f.symbol, f.timeframe, f.open_time, f.close, i.market, i.status, {", ".jo
 FROM (SELECT *, row_number() OVER (PARTITION BY symbol, timeframe ORDER BY open_time DESC) AS r FROM features) f
 LEFT JOIN instruments i ON i.symbol = f.symbol
 WHERE f.r = 1"""
+
+FEATURE_DRIFT_SQL = f"""
+WITH labelled AS ({LABELLED_TABLE_SQL}),
+long AS (
+    SELECT symbol, timeframe, date_trunc('month', open_time) AS own, feature, x
+    FROM (UNPIVOT labelled ON {", ".join(("open", "high", "low", "close", "volume"))}, {INDICATOR_LIST} INTO NAME feature VALUE x)
+),
+pairs AS (
+    SELECT l.symbol, l.timeframe, l.feature, m.month, l.x, l.own = m.month AS inside
+    FROM long l JOIN (SELECT DISTINCT symbol, timeframe, own AS month FROM long) m ON l.symbol = m.symbol AND l.timeframe = m.timeframe AND l.own <= m.month
+),
+shares AS (
+    SELECT symbol, timeframe, month, feature,
+        count(*) FILTER (WHERE NOT inside) OVER (PARTITION BY symbol, timeframe, month, feature) AS n_before,
+        count(*) FILTER (WHERE inside) OVER (PARTITION BY symbol, timeframe, month, feature) AS n_month,
+        count(*) FILTER (WHERE NOT inside) OVER (PARTITION BY symbol, timeframe, month, feature ORDER BY x) AS before_up_to,
+        count(*) FILTER (WHERE inside) OVER (PARTITION BY symbol, timeframe, month, feature ORDER BY x) AS month_up_to
+    FROM pairs
+)
+SELECT symbol, timeframe, month, feature, n_before, n_month, max(abs(before_up_to / n_before - month_up_to / n_month)) AS distance
+FROM shares WHERE n_before >= 500 GROUP BY ALL
+"""
+
+BACKFILL_PLAN_SQL = f"""
+WITH RECURSIVE {CLEAN_BARS_CTE},
+widths AS (SELECT timeframe, CAST(width AS BIGINT) AS width FROM (VALUES ('1h', 3600000), ('4h', 14400000), ('1d', 86400000)) w(timeframe, width)),
+bars AS (SELECT symbol, timeframe, width, epoch_ms(open_time) AS ms FROM clean_bars JOIN widths USING (timeframe) WHERE epoch_us(open_time) % (width * 1000) = 0),
+grid AS (SELECT symbol, timeframe, width, unnest(range(min(ms), max(ms), width)) AS ms FROM bars GROUP BY symbol, timeframe, width),
+missing AS (
+    SELECT g.*, NOT EXISTS (SELECT 1 FROM bar_feed f WHERE f.symbol = g.symbol AND f.timeframe = g.timeframe AND epoch_us(f.open_time) = g.ms * 1000) AS never
+    FROM grid g ANTI JOIN bars b USING (symbol, timeframe, ms)
+),
+requests AS (
+    SELECT symbol, timeframe, width, min(ms) AS since_ms FROM missing GROUP BY ALL
+    UNION ALL
+    SELECT * FROM (
+        SELECT r.symbol, r.timeframe, r.width, (SELECT min(m.ms) FROM missing m WHERE m.symbol = r.symbol AND m.timeframe = r.timeframe AND m.ms >= r.since_ms + 1000 * r.width) AS since_ms
+        FROM requests r
+    ) WHERE since_ms IS NOT NULL
+)
+SELECT r.symbol, r.timeframe, r.since_ms, count(*) AS n_missing, count(*) FILTER (WHERE m.never) AS never_arrived
+FROM requests r JOIN missing m ON m.symbol = r.symbol AND m.timeframe = r.timeframe AND m.ms >= r.since_ms AND m.ms < r.since_ms + 1000 * r.width
+GROUP BY ALL
+"""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from candlewick import INDICATORS, SERIES_KEYS
+from candlewick.operators.backtest import backtest
 from candlewick.operators.known_bars import values_when_scored
 from candlewick.plans import signals
 from candlewick.session import use_utc
@@ -66,3 +67,8 @@ def point_in_time_features(spark: SparkSession, tables: str) -> DataFrame:
     logged = read_table(spark, tables, "signal_log").dropDuplicates(["prediction_id"]).select("prediction_id", *SERIES_KEYS, "bar_time", "scored_at")
     values = values_when_scored(logged, read_table(spark, tables, "bar_feed"))
     return logged.join(values, "prediction_id").select("prediction_id", *SERIES_KEYS, "bar_time", "scored_at", "close", *INDICATORS)
+
+
+def signal_backtest(spark: SparkSession, tables: str) -> DataFrame:
+    """What trading on the logged predictions would have earned after fees at each threshold."""
+    return backtest(signals.signal_outcomes(*_inputs(spark, tables)), signals.GROUP)

@@ -194,3 +194,15 @@ APPROX_SIGNAL_AUC_SQL = f"""WITH {SCORED_CTE},
 SELECT s.symbol, s.model_version, count(*) AS n_rows, any_value(a.auc) AS auc
 FROM scored s JOIN auc_p a USING (symbol, model_version)
 GROUP BY s.symbol, s.model_version"""
+
+SIGNAL_BACKTEST_SQL = f"""
+WITH {SCORED_CTE},
+finite AS (SELECT * FROM scored WHERE isfinite(next_return)),
+trades AS (SELECT f.symbol, f.model_version, g.threshold, f.bar_time, f.prediction_id, f.next_return - 0.0012 AS r FROM finite f, grid g WHERE f.p > g.threshold),
+curve AS (SELECT *, product(1 + r) OVER (PARTITION BY symbol, model_version, threshold ORDER BY bar_time, prediction_id) AS equity FROM trades),
+peaks AS (SELECT *, greatest(1, max(equity) OVER (PARTITION BY symbol, model_version, threshold ORDER BY bar_time, prediction_id)) AS peak FROM curve)
+SELECT a.symbol, a.model_version, a.threshold, count(r) AS n_trades, count(*) FILTER (WHERE r > 0) AS n_wins, avg(r) AS mean_net_return,
+    coalesce(last(equity ORDER BY bar_time, prediction_id), 1) AS final_equity, coalesce(max(1 - equity / peak), 0) AS max_drawdown
+FROM (SELECT DISTINCT f.symbol, f.model_version, g.threshold FROM finite f, grid g) a LEFT JOIN peaks USING (symbol, model_version, threshold)
+GROUP BY ALL
+"""

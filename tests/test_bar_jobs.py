@@ -24,16 +24,20 @@ CASES = [
     ("walk_forward_folds", sql.WALK_FORWARD_FOLDS_SQL, [*SERIES, "fold"]),
     ("balanced_class_weights", sql.BALANCED_CLASS_WEIGHTS_SQL, [*SERIES, "fold", "label"]),
     ("latest_indicator_snapshot", sql.LATEST_INDICATOR_SNAPSHOT_SQL, SERIES),
+    ("feature_drift_report", sql.FEATURE_DRIFT_SQL, [*SERIES, "month", "feature"]),
+    ("backfill_plan", sql.BACKFILL_PLAN_SQL, [*SERIES, "since_ms"]),
 ]
 
 
 @pytest.mark.parametrize("name,query,key", CASES, ids=[c[0] for c in CASES])
 def test_matches_sql(spark, sf01, name, query, key):
     df = getattr(bj, name)(spark, sf01)
-    compare_with_sql(df, query, sf01, key)
+    # Computed features may tie or not by rounding, which moves a share by single rows.
+    tolerance = {"rtol": 0.05} if name == "feature_drift_report" else {}
+    compare_with_sql(df, query, sf01, key, **tolerance)
 
 
-@pytest.mark.parametrize("name,query,key", CASES[:6], ids=[c[0] for c in CASES[:6]])
+@pytest.mark.parametrize("name,query,key", CASES[:6] + CASES[-1:], ids=[c[0] for c in CASES[:6] + CASES[-1:]])
 def test_matches_sql_on_odd_rows(spark, odd, name, query, key):
     df = getattr(bj, name)(spark, odd)
     compare_with_sql(df, query, odd, key)

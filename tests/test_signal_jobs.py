@@ -21,6 +21,7 @@ CASES = [
     ("high_confidence_summary", sql.HIGH_CONFIDENCE_SUMMARY_SQL, GROUP),
     ("monthly_signal_performance", sql.MONTHLY_SIGNAL_PERFORMANCE_SQL, [*GROUP, "month"]),
     ("model_validation_report", sql.MODEL_VALIDATION_REPORT_SQL, [*GROUP, "model"]),
+    ("signal_backtest", sql.SIGNAL_BACKTEST_SQL, [*GROUP, "threshold"]),
 ]
 
 
