@@ -5,9 +5,9 @@ residuals of the previous ones.  Driving every stage as separate Spark jobs
 costs several jobs of scheduling per stage, far more than the work itself
 for groups of a few thousand rows.  So Spark groups the training rows by
 ``gid`` (``applyInPandas``) and each task boosts one group with NumPy
-histograms.  A group is one series' training rows, whose size is bounded by
-the series' history (35,040 hourly bars by default), so one task always
-holds it; Spark spreads the groups over the cluster.
+histograms.  A group is one series' training rows, at most one per bar, so one
+task holds it; Spark spreads the groups over the cluster.  Rows pooled over many
+series need the models of ``plans.pooled``.
 
 The fitting subsample of each stage is decided in Spark from a hash of
 (seed, stage, gid, row), so the same rows can be found again later (the

@@ -72,10 +72,13 @@ def feature_table(spark: SparkSession, tables: str, output: str | None = None) -
 def labelled_table(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """The training input: labelled, complete rows, written partitioned by symbol.
 
-    The class balance of each series is reported by ``class_balance`` on the
-    written table, so both read the same rows.
+    The class balance of each series is counted on the written table and stands
+    beside it, in a folder with ``-class-balance`` after its name.
     """
-    return persist_partitioned(spark, labelled_of(spark, tables), "labelled", output)
+    path = output or scratch_path(spark, "labelled")
+    labelled = persist_partitioned(spark, labelled_of(spark, tables), "labelled", path)
+    lb.class_balance(labelled).write.parquet(f"{path}-class-balance")
+    return labelled
 
 
 def class_balance(spark: SparkSession, tables: str) -> DataFrame:

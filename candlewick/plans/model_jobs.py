@@ -10,17 +10,25 @@ from __future__ import annotations
 
 import json
 import posixpath
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from candlewick import CANDIDATE_FEATURES
 from candlewick.functions.columns import TRADING_FEE, symbol_slug
 from candlewick.operators import boosting as bo
+from candlewick.operators import design as de
 from candlewick.operators import evaluation as ev
 from candlewick.operators import forest as fr
+from candlewick.operators import labelling as lb
+from candlewick.operators.indicators import with_indicators
+from candlewick.plans import bar_jobs
 from candlewick.plans import models as md
 from candlewick.plans.models import GROUP, SERIES
 from candlewick.session import scratch_path
+from candlewick.sources.bar_feed import latest_n_bars
+from candlewick.sources.bars_table import of_symbols
 from candlewick.sources.files import exists, list_names, series_folder, write_new_file
 
 MODEL_PROBABILITY = {
@@ -33,7 +41,7 @@ MODEL_PROBABILITY = {
 
 def _scores(spark: SparkSession, tables: str) -> tuple[md.Ensemble, DataFrame]:
     """The ensemble and its validation scores, computed once and kept in the store."""
-    ens = md.ensemble_for(spark, tables, md.trainable_series(spark, tables))
+    ens = md.ensemble_of(spark, tables)
     path = md.committed_folder(spark, ens.root, "validation_scores", lambda folder: md.validation_scores(ens).write.parquet(folder))
     return ens, spark.read.parquet(path)
 
@@ -87,7 +95,7 @@ def train_ensemble(spark: SparkSession, tables: str) -> DataFrame:
 
 def forest_oob_accuracy(spark: SparkSession, tables: str) -> DataFrame:
     """Accuracy of each training row judged only by the trees that left it out of their sample."""
-    ens = md.ensemble_for(spark, tables, md.trainable_series(spark, tables))
+    ens = md.ensemble_of(spark, tables)
     oob = fr.out_of_bag(ens.random_forest, ens.train, md.RANDOM_FOREST)
     judged = oob.join(ens.train.select("gid", "rid", "label"), ["gid", "rid"]).join(ens.groups, "gid")
     return judged.groupBy(*GROUP).agg(
@@ -98,7 +106,7 @@ def forest_oob_accuracy(spark: SparkSession, tables: str) -> DataFrame:
 
 def boosting_holdout_loss(spark: SparkSession, tables: str) -> DataFrame:
     """Weighted binomial deviance of the boosted model on rows its last stage did not sample."""
-    ens = md.ensemble_for(spark, tables, md.trainable_series(spark, tables))
+    ens = md.ensemble_of(spark, tables)
     params = md.GRADIENT_BOOST
     held = ens.train.filter(~bo.in_sample(params, params.n_stages - 1))
     q = bo.predict(ens.gradient_boost, held.select("gid", "rid", "x"), params)
@@ -114,7 +122,7 @@ def boosting_holdout_loss(spark: SparkSession, tables: str) -> DataFrame:
 
 def feature_importance(spark: SparkSession, tables: str) -> DataFrame:
     """The ten largest impurity-decrease importances of the forest per series and fold."""
-    ens = md.ensemble_for(spark, tables, md.trainable_series(spark, tables))
+    ens = md.ensemble_of(spark, tables)
     imp = fr.importances(ens.random_forest).join(ens.groups, "gid")
     names = ens.layout.select(*SERIES, F.posexplode("names").alias("feature", "name"))
     full = (
@@ -242,8 +250,6 @@ def load_saved(spark: SparkSession, out: str) -> dict[str, DataFrame]:
 
 def score_saved(saved: dict[str, DataFrame], rows: DataFrame) -> DataFrame:
     """Score labelled rows of the series that have saved models, in each series' saved feature order."""
-    from candlewick.operators import design as de
-
     layout = saved["features"].select(*SERIES, "names", "positions")
     framed = de.with_feature_array(rows, layout).withColumn("gid", F.xxhash64("symbol", "timeframe", F.lit(0)))
     framed = framed.withColumn("rid", F.col("open_time"))
@@ -295,9 +301,7 @@ def refit_and_save(spark: SparkSession, tables: str, output: str | None = None)
 
 def _with_candidates(spark: SparkSession, tables: str, keys: DataFrame) -> DataFrame:
     """Labelled rows (all candidate features) for the given (series, open_time) keys."""
-    from candlewick.plans.bar_jobs import labelled_of
-
-    return labelled_of(spark, tables).join(keys.select(*SERIES, "open_time"), [*SERIES, "open_time"], "left_semi")
+    return bar_jobs.labelled_of(spark, tables).join(keys.select(*SERIES, "open_time"), [*SERIES, "open_time"], "left_semi")
 
 
 def committed_series(spark: SparkSession, out: str) -> dict[tuple[str, str], dict]:
@@ -326,27 +330,29 @@ def training_run(
     timeframe: str = "1h",
     resume: bool = True,
     series_at_once: int = 50,
+    most_bars: int | None = None,
 ) -> DataFrame:
     """Train and save every series of ``timeframe`` (and ``symbols``) with enough rows.
 
-    Series under the sample gate are written to ``skipped/<run>``.  Series
-    committed for the same bars are not redone on ``resume``; series with new or
-    corrected bars are.  Series are fitted and committed ``series_at_once`` at a
-    time, so a stop loses no more than those.  A rerun of a series writes a
-    new run folder and then a new numbered commit, so readers switch to the
-    new outputs at once.  Returns the run configuration of all committed series.
+    The feed is cleaned once, whatever the number of series; with ``most_bars``
+    each series only learns from that many of its latest bars.  Series under the
+    sample gate are written to ``skipped/<run>``.  Series committed for the same
+    bars are not redone on ``resume``; series with new or corrected bars are.
+    Series are fitted and committed ``series_at_once`` at a time, so a stop loses
+    no more than those.  A rerun of a series writes a new run folder and then a new
+    numbered commit, so readers switch to the new outputs at once.  Returns the run
+    configuration of all committed series.
     """
-    import uuid
-
-    from candlewick.operators.labelling import sample_gate as gate_of
-    from candlewick.plans.bar_jobs import clean_bars_of
-    from candlewick.operators.labelling import labelled_from_bars
-
     out = output or scratch_path(spark, "training_run")
-    bars = clean_bars_of(spark, tables).filter(F.col("timeframe") == timeframe)
+    bars = bar_jobs.clean_bars_of(spark, tables).filter(F.col("timeframe") == timeframe)
     if symbols:
         bars = bars.filter(F.col("symbol").isin(list(symbols)))
-    gate = gate_of(bars, labelled_from_bars(bars)).persist()
+    if most_bars:
+        bars = latest_n_bars(bars, most_bars)
+    bars = bar_jobs.persist_partitioned(spark, bars, "training_bars")
+    gate_path = scratch_path(spark, "sample_gate")
+    lb.sample_gate(bars, lb.labelled_from_bars(bars)).write.parquet(gate_path)
+    gate = spark.read.parquet(gate_path)
     gate.filter(~F.col("kept")).write.parquet(posixpath.join(out, "skipped", uuid.uuid4().hex))
     digests = md.series_digests(bars)
     done = {series: info["bars"] for series, info in committed_series(spark, out).items()} if resume else {}
@@ -354,12 +360,11 @@ def training_run(
     todo = [series for series in kept if done.get(series) != digests[series]]
     for start in range(0, len(todo), series_at_once):
         batch, run = todo[start : start + series_at_once], uuid.uuid4().hex
-        ens = md.ensemble_for(spark, tables, batch)
+        ens = md.ensemble_for(of_symbols(bars, [symbol for symbol, _ in batch]), md.store_root(spark, tables))
         folds = _walk_forward_of(ens)
         save_final_models(spark, ens, run_config_of(folds, ens), posixpath.join(out, "runs", run))
         for symbol, tf in batch:
             _commit_series(spark, out, symbol, tf, run, digests[symbol, tf])
-    gate.unpersist()
     return saved_models(spark, out)["config"].select(
         *SERIES, "optimal_threshold", "n_features", "n_samples", "fold_accuracies", "fold_aucs"
     )
@@ -394,14 +399,10 @@ def saved_models(spark: SparkSession, out: str) -> dict[str, DataFrame]:
     return parts
 
 
-def score_with_saved_models(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """Score every labelled bar of the trained series with their saved models; written and returned."""
-    from candlewick.plans.bar_jobs import labelled_of
-
-    runs = posixpath.join(md.store_root(spark, tables), "training_run")
-    training_run(spark, tables, runs)
-    saved = saved_models(spark, runs)
-    rows = labelled_of(spark, tables).join(saved["features"].select(*SERIES), SERIES, "left_semi")
+def score_with_saved_models(spark: SparkSession, tables: str, models: str, output: str | None = None) -> DataFrame:
+    """Score every labelled bar of the series that ``training_run`` saved under ``models``; written and returned."""
+    saved = saved_models(spark, models)
+    rows = bar_jobs.labelled_of(spark, tables).join(saved["features"].select(*SERIES), SERIES, "left_semi")
     scored = score_saved(saved, rows).select(
         *SERIES, "open_time", "p_random_forest", "p_extra_trees", "p_gradient_boost", "p", "confidence", "signal"
     )
@@ -410,21 +411,11 @@ def score_with_saved_models(spark: SparkSession, tables: str, output: str | None
     return spark.read.schema(scored.schema).parquet(path).select(*scored.columns)
 
 
-def latest_signals(spark: SparkSession, tables: str) -> DataFrame:
-    """Today's signal: the latest bar of every trained series whose selected features are all defined."""
-    from candlewick.operators.indicators import with_indicators
-    from candlewick.plans.bar_jobs import clean_bars_of
-
-    runs = posixpath.join(md.store_root(spark, tables), "training_run")
-    training_run(spark, tables, runs)
-    saved = saved_models(spark, runs)
-    feats = with_indicators(clean_bars_of(spark, tables)).join(saved["features"].select(*SERIES, "names"), SERIES, "inner")
-    from candlewick import CANDIDATE_FEATURES
-
+def latest_signals(spark: SparkSession, tables: str, models: str) -> DataFrame:
+    """Today's signal: the latest bar of every series saved under ``models`` whose selected features are all defined."""
+    saved = saved_models(spark, models)
+    feats = with_indicators(bar_jobs.clean_bars_of(spark, tables)).join(saved["features"].select(*SERIES, "names"), SERIES, "inner")
     values = F.create_map(*[x for c in CANDIDATE_FEATURES for x in (F.lit(c), F.col(c).cast("double"))])
-    defined = F.forall("names", lambda n: F.element_at(values, n).isNotNull())
-    usable = feats.filter(defined).drop("names")
-    w = Window.partitionBy(*SERIES).orderBy(F.col("open_time").desc())
-    latest = usable.withColumn("__r", F.row_number().over(w)).filter(F.col("__r") == 1).drop("__r")
-    scored = score_saved(saved, latest)
+    usable = feats.filter(F.forall("names", lambda n: F.element_at(values, n).isNotNull())).drop("names")
+    scored = score_saved(saved, latest_n_bars(usable, 1))
     return scored.select(*SERIES, "open_time", "close", "p", "confidence", "threshold", "signal")

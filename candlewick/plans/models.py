@@ -28,7 +28,8 @@ from candlewick.operators import boosting as bo
 from candlewick.operators import design as de
 from candlewick.operators import folds as fo
 from candlewick.operators import forest as fr
-from candlewick.plans.bar_jobs import clean_bars_of, trainable_of
+from candlewick.operators import labelling as lb
+from candlewick.plans.bar_jobs import clean_bars_of
 from candlewick.plans.training_jobs import selected_features
 from candlewick.session import checkpoint_root
 from candlewick.sources.files import exists, read_file, write_new_file
@@ -57,16 +58,8 @@ class Ensemble:
     gradient_boost: DataFrame
 
 
-def training_tables(
-    spark: SparkSession, tables: str, only: DataFrame | None = None
-) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
-    """(train, validation, layout, groups) for every trainable series (of ``only``, if given) and fold."""
-    trainable = trainable_of(spark, tables)
-    if only is not None:
-        trainable = trainable.join(only.select(*SERIES).distinct(), SERIES, "left_semi")
-    # Feature selection and the fold split both read the labelled rows; compute them once.
-    trainable = trainable.persist()
-    layout = de.feature_layout(selected_features(trainable)).persist()
+def training_tables(trainable: DataFrame, layout: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(train, validation, groups) for every fold of every series of labelled rows ``trainable``."""
     blocked = fo.with_blocks(trainable)
     rows = de.with_bins(de.with_feature_array(blocked, layout))
     weights = fo.balanced_class_weights(blocked)
@@ -79,8 +72,7 @@ def training_tables(
     validation = de.with_group_id(held_out.unionByName(in_sample, allowMissingColumns=True), GROUP).select(
         "gid", F.col("open_time").alias("rid"), "x", "label", *GROUP, "open_time"
     )
-    groups = train.select("gid", *GROUP).distinct()
-    return train, validation, layout, groups
+    return train, validation, train.select("gid", *GROUP).distinct()
 
 
 def store_root(spark: SparkSession, tables: str) -> str:
@@ -89,24 +81,21 @@ def store_root(spark: SparkSession, tables: str) -> str:
     return posixpath.join(checkpoint_root(spark), "candlewick", f"models-{digest}")
 
 
-def trainable_series(spark: SparkSession, tables: str) -> list[tuple[str, str]]:
-    """The (symbol, timeframe) pairs that pass the sample gate (a short list)."""
-    rows = trainable_of(spark, tables).select(*SERIES).distinct().collect()
-    return sorted((r.symbol, r.timeframe) for r in rows)
-
-
 def series_digests(bars: DataFrame) -> dict[tuple[str, str], str]:
     """One digest per series of all its bars, whatever their order (a short list)."""
     rows = bars.groupBy(*SERIES).agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("open_time", *BAR_VALUES)).alias("bits")).collect()
     return {(r.symbol, r.timeframe): f"{r.n}:{r.bits}" for r in rows}
 
 
-def ensemble_for(spark: SparkSession, tables: str, series: list[tuple[str, str]]) -> Ensemble:
-    """The committed ensemble of exactly these series and their present bars, fitted on first use."""
-    only = spark.createDataFrame(sorted(series), "symbol string, timeframe string")
-    digests = series_digests(clean_bars_of(spark, tables).join(F.broadcast(only), SERIES, "left_semi"))
-    key = hashlib.sha1(repr(sorted(digests.items())).encode("utf-8")).hexdigest()[:12]
-    return fit_ensemble(spark, tables, posixpath.join(store_root(spark, tables), f"ensemble-{key}"), only)
+def ensemble_of(spark: SparkSession, tables: str) -> Ensemble:
+    """The committed ensemble of every series of a folder that has enough rows."""
+    return ensemble_for(clean_bars_of(spark, tables), store_root(spark, tables))
+
+
+def ensemble_for(bars: DataFrame, root: str) -> Ensemble:
+    """The ensemble committed under ``root`` for exactly these clean bars, fitted on first use."""
+    key = hashlib.sha1(repr(sorted(series_digests(bars).items())).encode("utf-8")).hexdigest()[:12]
+    return fit_ensemble(bars, posixpath.join(root, f"ensemble-{key}"))
 
 
 def committed_folder(spark: SparkSession, root: str, name: str, write: Callable[[str], None]) -> str:
@@ -123,33 +112,40 @@ def committed_folder(spark: SparkSession, root: str, name: str, write: Callable[
     return posixpath.join(root, read_file(spark, marker))
 
 
-def fit_ensemble(spark: SparkSession, tables: str, root: str, only: DataFrame | None = None) -> Ensemble:
-    """Fit (or reuse the committed) ensemble of every trainable series and fold."""
+def fit_ensemble(bars: DataFrame, root: str) -> Ensemble:
+    """Fit (or reuse the committed) ensemble of every series and fold of ``bars`` that passes the sample gate."""
+    spark = bars.sparkSession
 
     def write(folder: str) -> None:
-        train, validation, layout, groups = training_tables(spark, tables, only)
-        for name, df in (("train", train), ("validation", validation), ("layout", layout), ("groups", groups)):
+        def written(name: str, df: DataFrame) -> DataFrame:
             df.write.parquet(posixpath.join(folder, name))
-        train = spark.read.parquet(posixpath.join(folder, "train")).persist()
-        fr.fit_bagged_trees(train, RANDOM_FOREST).write.parquet(posixpath.join(folder, "random_forest"))
-        fr.fit_bagged_trees(train, EXTRA_TREES).write.parquet(posixpath.join(folder, "extra_trees"))
-        bo.fit_boosting(train, GRADIENT_BOOST).write.parquet(posixpath.join(folder, "gradient_boost"))
-        train.unpersist()
+            return read(name, folder)
+
+        # Feature selection and the fold split both read the labelled rows, and all models the training rows.
+        trainable = written("labelled", lb.trainable(lb.labelled_from_bars(bars)))
+        layout = written("layout", de.feature_layout(selected_features(trainable)))
+        train, validation, groups = training_tables(trainable, layout)
+        train = written("train", train)
+        written("validation", validation)
+        written("groups", groups)
+        written("random_forest", fr.fit_bagged_trees(train, RANDOM_FOREST))
+        written("extra_trees", fr.fit_bagged_trees(train, EXTRA_TREES))
+        written("gradient_boost", bo.fit_boosting(train, GRADIENT_BOOST))
+
+    def read(name: str, folder: str) -> DataFrame:
+        return spark.read.parquet(posixpath.join(folder, name))
 
     root = committed_folder(spark, root, "models", write)
 
-    def read(name: str) -> DataFrame:
-        return spark.read.parquet(posixpath.join(root, name))
-
     return Ensemble(
         root=root,
-        groups=read("groups"),
-        layout=read("layout"),
-        train=read("train"),
-        validation=read("validation"),
-        random_forest=read("random_forest"),
-        extra_trees=read("extra_trees"),
-        gradient_boost=read("gradient_boost"),
+        groups=read("groups", root),
+        layout=read("layout", root),
+        train=read("train", root),
+        validation=read("validation", root),
+        random_forest=read("random_forest", root),
+        extra_trees=read("extra_trees", root),
+        gradient_boost=read("gradient_boost", root),
     )
 
 

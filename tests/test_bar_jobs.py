@@ -41,3 +41,10 @@ def test_matches_sql(spark, sf01, name, query, key):
 def test_matches_sql_on_odd_rows(spark, odd, name, query, key):
     df = getattr(bj, name)(spark, odd)
     compare_with_sql(df, query, odd, key)
+
+
+def test_class_balance_counts_the_written_labelled_table(spark, sf01, tmp_path):
+    path = str(tmp_path / "labelled")
+    written = bj.labelled_table(spark, sf01, path).toPandas()
+    balance = spark.read.parquet(f"{path}-class-balance").toPandas().set_index([*SERIES, "label"])["n_rows"]
+    assert balance.to_dict() == written.groupby([*SERIES, "label"]).size().to_dict()

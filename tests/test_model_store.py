@@ -58,10 +58,10 @@ def test_a_stopped_run_resumes_with_the_series_left(spark, bars, tmp_path, monke
     # Fitting is replaced, as only the order of commits matters here.
     fitted = []
 
-    def fit(_spark, _tables, series):
+    def fit(bars, _root):
         if len(fitted) == 1 and not resumed:
             raise RuntimeError("stopped")
-        fitted.append(series)
+        fitted.append({r.symbol for r in bars.collect()})
 
     monkeypatch.setattr(bar_jobs, "clean_bars_of", lambda *_: bars)
     monkeypatch.setattr(labelling, "sample_gate", lambda bars, _: bars.select("symbol", "timeframe").distinct().withColumn("kept", F.lit(True)))
@@ -75,4 +75,4 @@ def test_a_stopped_run_resumes_with_the_series_left(spark, bars, tmp_path, monke
         model_jobs.training_run(spark, "", str(tmp_path), series_at_once=1)
     resumed = True
     model_jobs.training_run(spark, "", str(tmp_path), series_at_once=1)
-    assert fitted == [[("A/B", "1h")], [("AB", "1h")]]
+    assert fitted == [{"A/B"}, {"AB"}]
