@@ -16,7 +16,7 @@ from __future__ import annotations
 import hashlib
 import posixpath
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -112,8 +112,8 @@ def committed_folder(spark: SparkSession, root: str, name: str, write: Callable[
     return posixpath.join(root, read_file(spark, marker))
 
 
-def fit_ensemble(bars: DataFrame, root: str) -> Ensemble:
-    """Fit (or reuse the committed) ensemble of every series and fold of ``bars`` that passes the sample gate."""
+def fit_ensemble(bars: DataFrame, root: str, folds: Sequence[int] = range(fo.N_SPLITS + 1)) -> Ensemble:
+    """Fit (or reuse the committed) ensemble of every series of ``bars`` that passes the sample gate, for some of its folds."""
     spark = bars.sparkSession
 
     def write(folder: str) -> None:
@@ -124,7 +124,7 @@ def fit_ensemble(bars: DataFrame, root: str) -> Ensemble:
         # Feature selection and the fold split both read the labelled rows, and all models the training rows.
         trainable = written("labelled", lb.trainable(lb.labelled_from_bars(bars)))
         layout = written("layout", de.feature_layout(selected_features(trainable)))
-        train, validation, groups = training_tables(trainable, layout)
+        train, validation, groups = (df.where(F.col("fold").isin(list(folds))) for df in training_tables(trainable, layout))
         train = written("train", train)
         written("validation", validation)
         written("groups", groups)

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from candlewick.operators.boosting import BoostParams
 from candlewick.operators.forest import TreeParams, bag_counts
-from candlewick.plans import model_jobs, models
+from candlewick.operators.labelling import labelled_from_bars
+from candlewick.plans import model_jobs, models, retraining
+from candlewick.sources.bar_feed import clean_bars, latest_n_bars
 
 FOLD = ["symbol", "timeframe", "fold"]
 
@@ -119,3 +121,28 @@ def test_saved_models_score_new_bars_without_training(spark, tables, small, tmp_
     assert (scores["signal"] == (scores["p"] > limits)).all()
     latest = model_jobs.latest_signals(spark, str(tmp_path / "later"), runs).toPandas()
     assert sorted(latest["symbol"]) == sorted(config) and (latest["open_time"] >= latest["symbol"].map(scores.groupby("symbol")["open_time"].max())).all()
+
+
+def test_monthly_retraining_knows_only_earlier_bars(spark, tables, small, tmp_path):
+    report = retraining.retrain_backtest(spark, tables, most_bars=1500, output=str(tmp_path / "all")).toPandas()
+    rows = spark.read.parquet(str(tmp_path / "all" / "scored")).toPandas()
+    bars = clean_bars(spark.read.parquet(f"{tables}/bar_feed.parquet")).persist()
+    for month in sorted(report["month"].unique())[-2:]:
+        before = labelled_from_bars(latest_n_bars(bars.where(F.col("open_time") < F.lit(month)), 1500)).groupBy("symbol").count()
+        sizes = {r["symbol"]: r["count"] for r in before.collect() if r["count"] >= 500}
+        part = report[report["month"] == month]
+        assert dict(zip(part["symbol"], part["n_train"])) == sizes
+    for r in report.itertuples():
+        own = rows[(rows["symbol"] == r.symbol) & (rows["month"] == r.month)]
+        assert (own["open_time"] >= r.month).all() and len(own) == r.n_scored
+        assert r.accuracy == pytest.approx(((own["p"] > r.threshold) == own["label"]).mean())
+        assert r.auc == pytest.approx(auc(own["p"].to_numpy(), own["label"].to_numpy()))
+
+    # Without the last month's bars, the months before it come out the same.
+    last = report["month"].max()
+    spark.read.parquet(f"{tables}/bar_feed.parquet").where(F.col("open_time") <= F.lit(last)).write.parquet(str(tmp_path / "cut" / "bar_feed.parquet"))
+    cut = retraining.retrain_backtest(spark, str(tmp_path / "cut"), most_bars=1500).toPandas()
+    columns = ["symbol", "month", "n_train", "n_scored", "threshold", "accuracy", "auc"]
+    earlier = [f[f["month"] < last][columns].sort_values(["symbol", "month"]).reset_index(drop=True) for f in (report, cut)]
+    assert len(earlier[0])
+    assert earlier[0].round(9).equals(earlier[1].round(9))
