@@ -9,6 +9,7 @@ sample holds the wanted number of tokens.
 from __future__ import annotations
 
 import logging
+import math
 from collections.abc import Mapping
 from functools import reduce
 
@@ -63,7 +64,7 @@ def tempered_targets(cells: DataFrame, axis: str, power: float) -> DataFrame:
     return share.select(axis, (F.col("mass") / total).alias("target"))
 
 
-def rake(cells: DataFrame, targets: Mapping[str, DataFrame], tolerance: float = 1e-3) -> DataFrame:
+def rake(cells: DataFrame, targets: Mapping[str, DataFrame], tolerance: float = 1e-3, most_combinations: int = 10_000) -> DataFrame:
     """``cells`` with a ``weight`` that brings every marginal of weighted tokens to its target share.
 
     ``cells`` holds a row for each combination of values with its ``tokens``;
@@ -71,7 +72,67 @@ def rake(cells: DataFrame, targets: Mapping[str, DataFrame], tolerance: float =
     turn, until none is off its target by more than a share ``tolerance`` of it.
     Where targets contradict each other the gap stops shrinking; what is left of
     it is logged as a warning.
+
+    The axis with most values, such as the source, stays in Spark.  The others
+    mostly have few values: if those form at most ``most_combinations``, a sweep
+    is one small job that returns a number for each.  Otherwise every sweep writes
+    the cells anew.
     """
+    sizes = {axis: goal.count() for axis, goal in targets.items()}
+    widest = max(sizes, key=sizes.get)
+    if math.prod(n for axis, n in sizes.items() if axis != widest) > most_combinations:
+        return rake_by_tables(cells, targets, tolerance)
+    total = float(cells.agg(F.sum("tokens")).first()[0] or 0)
+    goals = {axis: {r[0]: r[1] for r in goal.collect()} for axis, goal in targets.items() if axis != widest}
+    within = reduce(lambda rows, axis: rows.where(F.col(axis).isin(list(goals[axis]))), goals, cells)
+    parts = within.groupBy(widest).agg(F.collect_list(F.struct(*goals, "tokens")).alias("parts"))
+    rows = stored(parts.join(targets[widest], widest), "cells-by-value")
+    factors = {axis: dict.fromkeys(goal, 1.0) for axis, goal in goals.items()}
+
+    def weighted() -> DataFrame:
+        """The parts of each value with weights that meet the target of the value itself."""
+        maps = {axis: F.map_from_arrays(F.lit(list(f)), F.lit(list(f.values()))) for axis, f in factors.items() if f}
+        scale = lambda part: reduce(Column.__mul__, [F.element_at(m, part[axis]) for axis, m in maps.items()], F.lit(1.0))
+        mass = F.aggregate("parts", F.lit(0.0), lambda s, part: s + part["tokens"] * scale(part))
+        own = rows.select(widest, "parts", F.when(mass > 0, F.col("target") * total / mass).otherwise(0.0).alias("own"))
+        return own.select(widest, F.inline(F.transform("parts", lambda part: F.struct(part.alias("part"), (F.col("own") * scale(part)).alias("weight")))))
+
+    gaps: list[float] = []
+    while total:
+        now = weighted().groupBy(*[F.col("part")[axis].alias(axis) for axis in goals]).agg(F.sum(F.col("weight") * F.col("part.tokens")).alias("mass")).collect()
+        mass = {tuple(r)[:-1]: r["mass"] for r in now}
+        gaps.append(max((_scale_axis(mass, i, goals[axis], total)[1] for i, axis in enumerate(goals)), default=0.0))
+        if _settled(gaps, tolerance):
+            break
+        for i, axis in enumerate(goals):
+            scales, _ = _scale_axis(mass, i, goals[axis], total)
+            mass = {key: m * scales[key[i]] for key, m in mass.items()}
+            factors[axis] = {value: f * scales[value] for value, f in factors[axis].items()}
+    found = weighted().select(widest, *[F.col("part")[c].alias(c) for c in (*goals, "tokens")], "weight")
+    return cells.join(found.drop("tokens"), list(targets), "left").select(*cells.columns, F.coalesce("weight", F.lit(0.0)).alias("weight"))
+
+
+def _scale_axis(mass: Mapping[tuple, float], place: int, goal: Mapping[str, float], total: float) -> tuple[dict[str, float], float]:
+    """What each value of an axis must be multiplied with, and the largest share by which one is off."""
+    now = dict.fromkeys(goal, 0.0)
+    for key, m in mass.items():
+        now[key[place]] += m
+    scales = {value: goal[value] * total / m if m > 0 else 0.0 for value, m in now.items()}
+    return scales, max((abs(now[value] / (g * total) - 1) for value, g in goal.items() if g > 0), default=0.0)
+
+
+def _settled(gaps: list[float], tolerance: float) -> bool:
+    """Whether the last gap is small enough, or has stopped shrinking."""
+    if gaps[-1] <= tolerance:
+        return True
+    if len(gaps) > PATIENCE and min(gaps[-PATIENCE:]) > 0.999 * min(gaps[:-PATIENCE]):
+        log.warning("The targets of the mix can't all be met: a share is off by %.2g of its target", gaps[-1])
+        return True
+    return False
+
+
+def rake_by_tables(cells: DataFrame, targets: Mapping[str, DataFrame], tolerance: float) -> DataFrame:
+    """As ``rake``, for any number of values on every axis."""
     total = float(cells.agg(F.sum("tokens")).first()[0] or 0)
     cells = cells.withColumn("weight", F.lit(1.0))
     goals = {axis: stored(goal, "targets") for axis, goal in targets.items()}
@@ -83,10 +144,7 @@ def rake(cells: DataFrame, targets: Mapping[str, DataFrame], tolerance: float =
             cells = cells.join(scale, axis, "left").withColumn("weight", F.col("weight") * F.coalesce("scale", F.lit(0.0))).drop("scale")
         cells = stored(cells, "raked")
         gaps.append(largest_gap(cells, goals, total))
-        if gaps[-1] <= tolerance:
-            break
-        if len(gaps) > PATIENCE and min(gaps[-PATIENCE:]) > 0.999 * min(gaps[:-PATIENCE]):
-            log.warning("The targets of the mix can't all be met: a share is off by %.2g of its target", gaps[-1])
+        if _settled(gaps, tolerance):
             break
     return cells
 
@@ -134,10 +192,11 @@ def mix(docs: DataFrame, powers: Mapping[str, float] | None = None, token_share:
     cell = rows.columns[-1]
     cells = stored(rows.groupBy(*[F.col(cell)[a].alias(a) for a in AXES]).agg(F.sum(F.col(cell)["tokens"]).alias("tokens")).where("tokens > 0"), "cells")
     drawn = calibrate(rake(cells, {a: tempered_targets(cells, a, powers[a]) for a in AXES}), token_share)
-    odds = drawn.select(F.struct(*AXES).alias("_cell"), F.struct("weight", "probability").alias("_odds"))
+    known, odds_at = free_name(rows, "known"), free_name(rows, "odds")
+    odds = drawn.select(F.struct(*AXES).alias(known), F.struct("weight", "probability").alias(odds_at))
     key = F.struct(*[F.col(cell)[a].alias(a) for a in AXES])
     chance = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col("doc_id")), 11) / float(1 << 53)
-    odd = lambda name: F.coalesce(F.col("_odds")[name], F.lit(0.0))
+    odd = lambda name: F.coalesce(F.col(odds_at)[name], F.lit(0.0))
     sampled = (chance < odd("probability")) & (F.col(cell)["tokens"] > 0)
     result = F.struct(*[F.col(cell)[a].alias(a) for a in (*AXES, "tokens")], odd("weight").alias("weight"), odd("probability").alias("probability"), sampled.alias("sampled"))
-    return rows.join(odds, key == F.col("_cell"), "left").select(*docs.columns, result.alias(free_name(docs, "mix")))
+    return rows.join(odds, key == F.col(known), "left").select(*docs.columns, result.alias(free_name(docs, "mix")))
