@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from candlewick.llm import benchmark_overlap, secret_scan, simhash_tiles, source_mixing, toxicity
-from candlewick.llm.common import id_remainder, stored
+from candlewick.llm.common import free_name, id_remainder, stored
 from candlewick.sources.tables import read_table
 
 
@@ -24,13 +24,16 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near copies: the one with the smallest id.
 
-    Rows without an id belong to no group; of equal texts among them one stays.
+    An id stands for one document: of rows that repeat it one stays, even if their
+    texts differ.  Rows without an id belong to no group; of equal texts among them
+    one stays.
     """
-    firsts = simhash_tiles.near_duplicates(docs).where("doc_id <=> component_id OR doc_id IS NULL").select(F.col("doc_id").alias("_first")).distinct()
-    kept = docs.join(firsts, F.col("doc_id").eqNullSafe(F.col("_first")), "left_semi")
+    first, place = free_name(docs, "first"), free_name(docs, "place")
+    firsts = simhash_tiles.near_duplicates(docs).where("doc_id <=> component_id OR doc_id IS NULL").select(F.col("doc_id").alias(first)).distinct()
+    kept = docs.join(firsts, F.col("doc_id").eqNullSafe(F.col(first)), "left_semi")
     print_ = F.xxhash64("text")
     same = Window.partitionBy("doc_id", F.when(F.col("doc_id").isNull(), print_)).orderBy(print_)
-    return kept.withColumn("_row", F.row_number().over(same)).where("_row = 1").select(*docs.columns)
+    return kept.withColumn(place, F.row_number().over(same)).where(F.col(place) == 1).select(*docs.columns)
 
 
 def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -44,10 +47,10 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 
 def sample_mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The sampled documents with their mixing weights."""
+    """The sampled documents with their topic, tokens, mixing weight and probability; a taken name gets an underscore."""
     mixed = source_mixing.mix(docs)
     mix = F.col(mixed.columns[-1])
-    return mixed.where(mix["sampled"]).select(*docs.columns, mix["topic"].alias("topic"), mix["tokens"].alias("tokens"), mix["weight"].alias("weight"), mix["probability"].alias("probability"))
+    return mixed.where(mix["sampled"]).select(*docs.columns, *[mix[name].alias(free_name(docs, name)) for name in ("topic", "tokens", "weight", "probability")])
 
 
 def _sized(docs: DataFrame) -> DataFrame:
