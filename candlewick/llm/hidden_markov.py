@@ -274,8 +274,7 @@ def score_texts(
     symbols: int = 16_384,
     endings: int = 1_024,
     lookup_words: int = 200_000,
-    warm_rounds: int = 8,
-    full_rounds: int = 2,
+    rounds: int = 8,
 ) -> DataFrame:
     """Score every text of ``docs`` under a model learnt from the rows that are not ``held_out``.
 
@@ -284,8 +283,7 @@ def score_texts(
     log10 probabilities of the whole text with its end.  Null and empty texts
     are the end alone; a null ``held_out`` counts as held out.
 
-    The first ``warm_rounds`` each read another sixteenth of the training rows
-    to give the states a direction; the ``full_rounds`` after them read all.
+    Each of the ``rounds`` of training reads all rows that aren't held out.
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce(held_out, F.lit(True)).alias("held_out"), F.col("text").cast("string"))
     counts = stored(count_words(texts.where("NOT held_out")), "word-counts")
@@ -295,9 +293,7 @@ def score_texts(
     encoded = stored(rows.sortWithinPartitions(F.octet_length("symbols")), "encoded")
     training = encoded.where("NOT held_out")
     model = first_model(states, symbols + endings)
-    for i in range(warm_rounds):
-        model = train_round(training.where(F.pmod(F.xxhash64("row_id"), F.lit(16)) == i % 16), model)
-    for _ in range(full_rounds):
+    for _ in range(rounds):
         model = train_round(training, model)
 
     tail = encoded.select("row_id", F.explode("tail").alias("word")).groupBy("row_id", "word").count()

@@ -34,8 +34,8 @@ PRIVATE_KEY = re.compile(rb"(?s)\s*-----BEGIN [A-Z ]*PRIVATE KEY-----.{16}")
 # A name, an assignment sign, and a PEM block over any lines, literals joined by plus signs, or another name.
 LITERAL = rb"\"(?:[^\"\\\n]|\\.)*+\"|'(?:[^'\\\n]|\\.)*+'|`[^`\n]*+`"
 ASSIGNMENT = re.compile(
-    rb"(?P<name>[A-Za-z_][\w.$-]{0,127})[\"'\]]{0,2}[ \t]*(?::=|=>|=(?!=)|:(?!:))[ \t]*"
-    rb"(?:(?:[\"'`]{1,3}|[|>][+-]?)?\s*(?P<pem>-----BEGIN [A-Z ]*PRIVATE KEY-----(?:[^-]|-(?!----))*+-----END [A-Z ]*PRIVATE KEY-----)|(?P<text>(?:" + LITERAL + rb")(?:[ \t]*\+[ \t]*(?:" + LITERAL + rb"))*+)|(?P<ref>[A-Za-z_][\w.$]{0,127})(?=[ \t]*(?:[;,)}\r\n#]|$))|(?P<bare>[^\s\"'`;,(){}<>\[\]]{8,}+))"
+    rb"(?<![\w.$-])(?P<name>[\w.$-]++)[\"'\]]{0,2}[ \t]*(?::=|=>|=(?!=)|:(?!:))[ \t]*"
+    rb"(?:(?:[\"'`]{1,3}|[|>][+-]?)?\s*(?P<pem>-----BEGIN [A-Z ]*PRIVATE KEY-----(?:[^-]|-(?!----))*+-----END [A-Z ]*PRIVATE KEY-----)|(?P<text>(?:" + LITERAL + rb")(?:[ \t]*\+[ \t]*(?:" + LITERAL + rb"))*+)|(?P<ref>[A-Za-z_][\w.$]*+)(?=[ \t]*(?:[;,)}\r\n#]|$))|(?P<bare>[^\s\"'`;,(){}<>\[\]]{8,}+))"
 )
 QUOTED = re.compile(LITERAL)
 # How telling a part of a name is, from 0 to 1.
