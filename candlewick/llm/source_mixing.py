@@ -191,7 +191,8 @@ def mix(docs: DataFrame, powers: Mapping[str, float] | None = None, token_share:
     rows = measured(docs, topic)
     cell = rows.columns[-1]
     cells = stored(rows.groupBy(*[F.col(cell)[a].alias(a) for a in AXES]).agg(F.sum(F.col(cell)["tokens"]).alias("tokens")).where("tokens > 0"), "cells")
-    drawn = calibrate(rake(cells, {a: tempered_targets(cells, a, powers[a]) for a in AXES}), token_share)
+    # Written, so that Spark knows how small it is before it joins the documents.
+    drawn = stored(calibrate(rake(cells, {a: tempered_targets(cells, a, powers[a]) for a in AXES}), token_share), "drawn")
     known, odds_at = free_name(rows, "known"), free_name(rows, "odds")
     odds = drawn.select(F.struct(*AXES).alias(known), F.struct("weight", "probability").alias(odds_at))
     key = F.struct(*[F.col(cell)[a].alias(a) for a in AXES])
