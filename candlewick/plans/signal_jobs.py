@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from candlewick import INDICATORS, SERIES_KEYS
 from candlewick.operators.backtest import backtest
+from candlewick.operators.calibration import calibration_steps
 from candlewick.operators.known_bars import values_when_scored
+from candlewick.operators.version_match import compare_versions
 from candlewick.plans import signals
 from candlewick.session import use_utc
+from candlewick.sources.model_runs import serving_periods
 from candlewick.sources.tables import read_table
 
 
@@ -72,3 +76,20 @@ def point_in_time_features(spark: SparkSession, tables: str) -> DataFrame:
 def signal_backtest(spark: SparkSession, tables: str) -> DataFrame:
     """What trading on the logged predictions would have earned after fees at each threshold."""
     return backtest(signals.signal_outcomes(*_inputs(spark, tables)), signals.GROUP)
+
+
+def version_comparison(spark: SparkSession, tables: str) -> DataFrame:
+    """Whether one model version beats another on the bars that both scored."""
+    return compare_versions(signals.signal_outcomes(*_inputs(spark, tables)))
+
+
+def probability_calibration(spark: SparkSession, tables: str) -> DataFrame:
+    """The observed chance of a positive bar for each range of the blended score."""
+    outcomes = signals.signal_outcomes(*_inputs(spark, tables))
+    return calibration_steps(outcomes.where(F.abs("next_return") < float("inf")), signals.GROUP)
+
+
+def model_store_versions(spark: SparkSession, tables: str) -> DataFrame:
+    """Which committed model served each series at which time."""
+    use_utc(spark)
+    return serving_periods(read_table(spark, tables, "model_runs"))

@@ -206,3 +206,62 @@ SELECT a.symbol, a.model_version, a.threshold, count(r) AS n_trades, count(*) FI
 FROM (SELECT DISTINCT f.symbol, f.model_version, g.threshold FROM finite f, grid g) a LEFT JOIN peaks USING (symbol, model_version, threshold)
 GROUP BY ALL
 """
+
+VERSION_COMPARISON_SQL = f"""
+WITH {SCORED_CTE},
+last_scored AS (
+    SELECT s.*, CAST(s.p > s.threshold AS INTEGER) = s.label AS is_right
+    FROM scored s JOIN preds USING (prediction_id) WHERE isfinite(s.p) AND isfinite(next_return)
+    QUALIFY row_number() OVER (PARTITION BY s.symbol, s.timeframe, s.bar_time, s.model_version ORDER BY preds.scored_at DESC, prediction_id DESC) = 1
+),
+shared AS (
+    SELECT a.symbol, a.model_version AS version_a, b.model_version AS version_b, a.label, a.p AS p_a, b.p AS p_b, a.is_right AS right_a, b.is_right AS right_b
+    FROM last_scored a JOIN last_scored b USING (symbol, timeframe, bar_time) WHERE a.model_version < b.model_version
+),
+{_pairwise_auc_cte("auc_a", "shared", ["symbol", "version_a", "version_b"], "p_a")},
+{_pairwise_auc_cte("auc_b", "shared", ["symbol", "version_a", "version_b"], "p_b")},
+counts AS (
+    SELECT symbol, version_a, version_b, count(*) AS n_bars, avg(CAST(right_a AS DOUBLE)) AS accuracy_a, avg(CAST(right_b AS DOUBLE)) AS accuracy_b,
+        count(*) FILTER (WHERE right_a AND NOT right_b) AS only_a_right, count(*) FILTER (WHERE right_b AND NOT right_a) AS only_b_right
+    FROM shared GROUP BY ALL
+),
+tosses AS (SELECT *, only_a_right + only_b_right AS n, least(only_a_right, only_b_right) AS fewer FROM counts)
+SELECT symbol, version_a, version_b, n_bars, accuracy_a, accuracy_b, auc_a.auc AS auc_a, auc_b.auc AS auc_b, only_a_right, only_b_right,
+    CASE WHEN only_a_right = only_b_right THEN 1.0 ELSE least(1.0, 2 * list_sum(list_transform(range(0, fewer + 1),
+        lambda k: exp(lgamma(n + 1) - lgamma(k + 1) - lgamma(n - k + 1) - n * ln(2))))) END AS p_value
+FROM tosses JOIN auc_a USING (symbol, version_a, version_b) JOIN auc_b USING (symbol, version_a, version_b)
+"""
+
+# The fit at a score is the largest, over ranges starting at or before it, of the
+# least positive share among ranges with that start ending at or after it.
+PROBABILITY_CALIBRATION_SQL = f"""
+WITH {SCORED_CTE},
+per_score AS (
+    SELECT symbol, model_version, p, count(*) AS n, count(*) FILTER (WHERE label = 1) AS pos
+    FROM scored WHERE isfinite(p) AND isfinite(next_return) GROUP BY ALL
+),
+running AS (
+    SELECT *, row_number() OVER w AS i, sum(n) OVER w AS n_to, sum(pos) OVER w AS pos_to FROM per_score WINDOW w AS (PARTITION BY symbol, model_version ORDER BY p)
+),
+ranges AS (
+    SELECT a.symbol, a.model_version, a.i AS first, b.i AS i, (b.pos_to - a.pos_to + a.pos) / (b.n_to - a.n_to + a.n) AS share
+    FROM running a JOIN running b ON a.symbol = b.symbol AND a.model_version = b.model_version AND b.i >= a.i
+),
+least_shares AS (SELECT *, min(share) OVER (PARTITION BY symbol, model_version, first ORDER BY i DESC) AS least_share FROM ranges),
+fitted AS (SELECT symbol, model_version, i, max(least_share) AS fit FROM least_shares GROUP BY ALL),
+steps AS (
+    SELECT symbol, model_version, fit, min(p) AS p_from, max(p) AS p_to, CAST(sum(n) AS BIGINT) AS n_rows, CAST(sum(pos) AS BIGINT) AS positives
+    FROM running JOIN fitted USING (symbol, model_version, i) GROUP BY ALL
+)
+SELECT symbol, model_version, row_number() OVER (PARTITION BY symbol, model_version ORDER BY p_from) AS step, p_from, p_to, n_rows, positives,
+    positives / n_rows AS calibrated
+FROM steps
+"""
+
+MODEL_STORE_VERSIONS_SQL = """
+WITH runs AS (SELECT DISTINCT run_id, symbol, timeframe, committed_at, optimal_threshold, n_samples FROM model_runs WHERE committed_at IS NOT NULL)
+SELECT a.run_id, a.symbol, a.timeframe, 1 + count(b.run_id) FILTER (WHERE (b.committed_at, b.run_id) < (a.committed_at, a.run_id)) AS version,
+    a.optimal_threshold, a.n_samples, a.committed_at AS served_from,
+    min(b.committed_at) FILTER (WHERE (b.committed_at, b.run_id) > (a.committed_at, a.run_id)) AS served_until
+FROM runs a JOIN runs b USING (symbol, timeframe) GROUP BY ALL
+"""

@@ -13,7 +13,7 @@ import pytest
 
 from candlewick.session import build_session
 
-TABLES = ("instruments", "bar_feed", "bar_pages", "bar_csv_lines", "trades", "signal_log")
+TABLES = ("instruments", "bar_feed", "bar_pages", "bar_csv_lines", "trades", "signal_log", "model_runs")
 
 
 def data_root() -> Path:

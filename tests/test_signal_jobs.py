@@ -22,6 +22,9 @@ CASES = [
     ("monthly_signal_performance", sql.MONTHLY_SIGNAL_PERFORMANCE_SQL, [*GROUP, "month"]),
     ("model_validation_report", sql.MODEL_VALIDATION_REPORT_SQL, [*GROUP, "model"]),
     ("signal_backtest", sql.SIGNAL_BACKTEST_SQL, [*GROUP, "threshold"]),
+    ("version_comparison", sql.VERSION_COMPARISON_SQL, ["symbol", "version_a", "version_b"]),
+    ("probability_calibration", sql.PROBABILITY_CALIBRATION_SQL, [*GROUP, "step"]),
+    ("model_store_versions", sql.MODEL_STORE_VERSIONS_SQL, ["run_id"]),
 ]
 
 
