@@ -104,6 +104,16 @@ def forest_oob_accuracy(spark: SparkSession, tables: str) -> DataFrame:
     ).select(*SERIES, F.col("fold").cast("int"), F.col("n_oob").cast("bigint"), "oob_accuracy")
 
 
+def forest_oob_votes(spark: SparkSession, tables: str) -> DataFrame:
+    """Each training row with the number and mean probability of the trees that left it out of their sample."""
+    ens = md.ensemble_of(spark, tables)
+    oob = fr.out_of_bag(ens.random_forest, ens.train, md.RANDOM_FOREST).select("gid", "rid", "n_trees", "p")
+    return ens.train.select("gid", "rid", *GROUP, "open_time", "label").join(oob, ["gid", "rid"], "left").select(
+        *SERIES, F.col("fold").cast("int"), "open_time", F.col("label").cast("int"),
+        F.coalesce("n_trees", F.lit(0)).cast("int").alias("n_votes"), F.col("p").alias("p_oob"),
+    )
+
+
 def boosting_holdout_loss(spark: SparkSession, tables: str) -> DataFrame:
     """Weighted binomial deviance of the boosted model on rows its last stage did not sample."""
     ens = md.ensemble_of(spark, tables)

@@ -112,8 +112,8 @@ def committed_folder(spark: SparkSession, root: str, name: str, write: Callable[
     return posixpath.join(root, read_file(spark, marker))
 
 
-def fit_ensemble(bars: DataFrame, root: str, folds: Sequence[int] = range(fo.N_SPLITS + 1)) -> Ensemble:
-    """Fit (or reuse the committed) ensemble of every series of ``bars`` that passes the sample gate, for some of its folds."""
+def fit_ensemble(bars: DataFrame, root: str, folds: Sequence[int] = range(fo.N_SPLITS + 1), min_rows: int = lb.MIN_TRAINING_ROWS) -> Ensemble:
+    """Fit (or reuse the committed) ensemble of every series of ``bars`` with ``min_rows`` labelled rows, for some of its folds."""
     spark = bars.sparkSession
 
     def write(folder: str) -> None:
@@ -122,7 +122,7 @@ def fit_ensemble(bars: DataFrame, root: str, folds: Sequence[int] = range(fo.N_S
             return read(name, folder)
 
         # Feature selection and the fold split both read the labelled rows, and all models the training rows.
-        trainable = written("labelled", lb.trainable(lb.labelled_from_bars(bars)))
+        trainable = written("labelled", lb.trainable(lb.labelled_from_bars(bars), min_rows))
         layout = written("layout", de.feature_layout(selected_features(trainable)))
         train, validation, groups = (df.where(F.col("fold").isin(list(folds))) for df in training_tables(trainable, layout))
         train = written("train", train)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from candlewick.operators.boosting import BoostParams
 from candlewick.operators.forest import TreeParams, bag_counts
 from candlewick.operators.labelling import labelled_from_bars
-from candlewick.plans import model_jobs, models, retraining
+from candlewick.plans import history_length, model_jobs, models, retraining
 from candlewick.sources.bar_feed import clean_bars, latest_n_bars
 
 FOLD = ["symbol", "timeframe", "fold"]
@@ -100,6 +100,13 @@ def test_tree_reports_equal_plain_sums(spark, tables, ensemble):
     row = judged.loc[tuple(groups.loc[gid, FOLD])]
     assert row["n_oob"] == total and row["oob_accuracy"] == pytest.approx(right / total)
 
+    votes = model_jobs.forest_oob_votes(spark, tables).toPandas()
+    assert len(votes) == len(train) and (votes["p_oob"].isna() == (votes["n_votes"] == 0)).all()
+    own = votes.set_index(FOLD).loc[[tuple(groups.loc[gid, FOLD])]].sort_values("open_time")
+    assert own["n_votes"].tolist() == out.sum(axis=0).tolist()
+    voted = own[own["n_votes"] > 0]
+    assert len(voted) == total and ((voted["p_oob"] > 0.5) == voted["label"]).sum() == right
+
 
 def test_saved_models_score_new_bars_without_training(spark, tables, small, tmp_path, monkeypatch):
     runs = str(tmp_path / "runs")
@@ -146,3 +153,19 @@ def test_monthly_retraining_knows_only_earlier_bars(spark, tables, small, tmp_pa
     earlier = [f[f["month"] < last][columns].sort_values(["symbol", "month"]).reset_index(drop=True) for f in (report, cut)]
     assert len(earlier[0])
     assert earlier[0].round(9).equals(earlier[1].round(9))
+
+
+def test_history_lengths_share_their_later_bars(spark, tables, small):
+    report = history_length.history_length_comparison(spark, tables, lengths=(9000, 5000, 600, 250)).toPandas()
+    bars = clean_bars(spark.read.parquet(f"{tables}/bar_feed.parquet")).persist()
+    for symbol, part in report.groupby("symbol"):
+        own = bars.where(F.col("symbol") == symbol)
+        labelled = sorted(r["open_time"] for r in labelled_from_bars(own).select("open_time").collect())
+        n_val = len(labelled) // 6
+        earlier = own.where(F.col("open_time") < F.lit(labelled[-n_val]))
+        n = earlier.count()
+        assert (part["n_val"] == n_val).all()
+        assert sorted(part["max_bars"]) == [b for a, b in ((0, 250), (250, 600), (600, 5000), (5000, 9000)) if a < n]
+        for r in part.itertuples():
+            assert r.n_train == labelled_from_bars(latest_n_bars(earlier, r.max_bars)).count()
+    assert report["accuracy"].between(0, 1).all() and report["auc"].between(0, 1).all() and report["symbol"].nunique() == 2
