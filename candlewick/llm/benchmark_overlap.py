@@ -12,15 +12,16 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from candlewick.llm.common import byte_texts, free_name
+from candlewick.llm.common import byte_texts, free_name, stored
 
 # Lower-cases A-Z and blanks every other ASCII byte that is no letter or digit.
 WORD_BYTES = bytes(c + 32 if 65 <= c <= 90 else c if 48 <= c <= 57 or 97 <= c <= 122 or c > 127 else 32 for c in range(256))
-MAX_ITEM_BYTES = 64 << 20
+PART_BYTES = 8 << 20
 
 
 def item_words(text: bytes) -> list[bytes]:
@@ -107,43 +108,60 @@ class ItemAutomaton:
         return spans, found
 
 
-def _items(benchmark: DataFrame) -> list[tuple[str, list[bytes]]]:
-    """The test items, after checking that they are small enough to send to every task."""
-    rows = benchmark.select(F.col("item_id").cast("string").alias("item"), F.col("text").cast("string").alias("text")).where("text IS NOT NULL").distinct()
-    size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    if size > MAX_ITEM_BYTES:
-        raise ValueError(f"the items hold {size} bytes of text; match them in parts of at most {MAX_ITEM_BYTES}")
+def _items(rows: DataFrame) -> list[tuple[str, list[bytes]]]:
     return sorted((r["item"] or "", item_words(r["text"].encode())) for r in rows.collect())
 
 
-def overlaps(docs: DataFrame, benchmark: DataFrame, window_words: int = 10) -> DataFrame:
+def merge_spans(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Spans in order, with those that touch or overlap made one."""
+    merged: list[tuple[int, int]] = []
+    for start, end in sorted(spans):
+        if merged and merged[-1][1] >= start:
+            start, end = merged[-1][0], max(merged.pop()[1], end)
+        merged.append((start, end))
+    return merged
+
+
+def overlaps(docs: DataFrame, benchmark: DataFrame, window_words: int = 10, part_bytes: int = PART_BYTES) -> DataFrame:
     """``docs`` with a struct ``overlap (n_words, spans, items)``: start and end words found, ids sorted as text.
 
     A null text has no words.  Items without words match nothing; repeated
-    items count once per id, and a null id is the empty text.  Items must fit
-    ``MAX_ITEM_BYTES`` of text, else the call is refused.  The struct is the last
-    column, named ``overlap`` or, where that is taken, ``overlap_``.
+    items count once per id, and a null id is the empty text.  Items are sent to
+    every task in parts of about ``part_bytes`` of text; each further part reads the
+    documents again and adds what it finds.  The struct is the last column, named
+    ``overlap`` or, where that is taken, ``overlap_``.
     """
-    text_at = docs.columns.index("text")
+    text_at, width, context = docs.columns.index("text"), len(docs.columns), docs.sparkSession.sparkContext
     added = free_name(docs, "overlap")
-    items = docs.sparkSession.sparkContext.broadcast(_items(benchmark))
     types = [pa.int64(), pa.list_(pa.list_(pa.int32())), pa.list_(pa.string())]
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        automaton = ItemAutomaton(items.value, window_words)
-        for batch in batches:
-            counts, spans, names = [], [], []
-            for text in byte_texts(batch.column(text_at)):
-                words = item_words(text)
-                found, of = automaton.match(words)
-                counts.append(len(words))
-                spans.append(found)
-                names.append(sorted(of))
-            overlap = pa.StructArray.from_arrays([pa.array(x, t) for x, t in zip((counts, spans, names), types)], ["n_words", "spans", "items"])
-            yield pa.RecordBatch.from_arrays([*batch.columns, overlap], names=[*batch.schema.names, added])
-
     kind = T._parse_datatype_string("n_words long, spans array<array<int>>, items array<string>")
-    return docs.mapInArrow(run, T.StructType([*docs.schema.fields, T.StructField(added, kind)]))
+    schema = T.StructType([*docs.schema.fields, T.StructField(added, kind)])
+
+    def add_part(found: DataFrame, items: Broadcast) -> DataFrame:
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            automaton = ItemAutomaton(items.value, window_words)
+            for batch in batches:
+                earlier = batch.column(width).to_pylist() if batch.num_columns > width else [None] * len(batch)
+                counts, spans, names = [], [], []
+                for text, known in zip(byte_texts(batch.column(text_at)), earlier):
+                    words = item_words(text)
+                    here, of = automaton.match(words)
+                    counts.append(len(words))
+                    spans.append(merge_spans([*here, *map(tuple, known["spans"])]) if known else here)
+                    names.append(sorted(of.union(known["items"]) if known else of))
+                overlap = pa.StructArray.from_arrays([pa.array(x, t) for x, t in zip((counts, spans, names), types)], ["n_words", "spans", "items"])
+                yield pa.RecordBatch.from_arrays([*batch.columns[:width], overlap], names=[*batch.schema.names[:width], added])
+
+        return found.mapInArrow(run, schema)
+
+    rows = benchmark.select(F.col("item_id").cast("string").alias("item"), F.col("text").cast("string").alias("text")).where("text IS NOT NULL").distinct()
+    parts = -(-(rows.agg(F.sum(F.octet_length("text"))).first()[0] or 1) // part_bytes)
+    part = F.pmod(F.xxhash64("item", "text"), F.lit(parts))
+    found = add_part(docs, context.broadcast(_items(rows.where(part == 0))))
+    for i in range(1, parts):
+        # Written in between, so that a task holds one automaton at a time.
+        found = add_part(stored(found, "overlaps"), context.broadcast(_items(rows.where(part == i))))
+    return found
 
 
 def _hit_words(spans: Column) -> Column:

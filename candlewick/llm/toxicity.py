@@ -204,16 +204,20 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, learn: Column, most_rows:
     """``docs`` with a last struct column ``toxicity (score, predicted)``.
 
     ``labels (doc_id, toxic)`` teach only where ``learn`` holds on them, and at
-    most ``most_rows`` of those, taken by the hash of their id.  Null labels and
-    ids teach nothing.  Null texts score as empty ones.  Without any usable
-    label every score is one half.
+    most ``most_rows`` of those, taken by the hash of their id.  Of several texts
+    under one id the first in order teaches.  The ``most_cues`` most telling words
+    and word pieces are weighed.  Null labels and ids teach nothing.  Null texts
+    score as empty ones.  Without any usable label every score is one half.
     """
     letters = letter_model(docs)
     taught = (
         labels.where(learn).where("toxic IN (0, 1) AND doc_id IS NOT NULL").groupBy("doc_id").agg(F.max(F.col("toxic").cast("long")).alias("toxic"))
         .orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_rows)
     )
-    sample = stored(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(taught), "doc_id"), "labelled")
+    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(taught), "doc_id")
+    # A fixed number of parts, as reading disguised words is slow and the sample small.
+    texts = texts.repartition(docs.sparkSession.sparkContext.defaultParallelism, "doc_id")
+    sample = stored(texts.groupBy("doc_id", "toxic").agg(F.min("text").alias("text")), "labelled")
     cues = {c: i for i, c in enumerate(_choose_cues(sample, letters, most_cues))}
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -222,7 +226,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, learn: Column, most_rows:
             found = [(*find(t), len(t)) for t in byte_texts(batch.column(0))]
             yield pa.RecordBatch.from_arrays([batch.column(1), *(pa.array(x, k) for x, k in zip(zip(*found), (pa.list_(pa.int64()), pa.int64(), pa.int64())))], names=["toxic", "cues", "carriers", "size"])
 
-    rows = sample.select("text", "toxic").mapInArrow(encode, "toxic long, cues array<long>, carriers long, size long").limit(2 * most_rows).collect()
+    rows = sample.select("text", "toxic").mapInArrow(encode, "toxic long, cues array<long>, carriers long, size long").collect()
     sparse, dense = fit_logistic([(r["cues"], _dense(r["carriers"], r["size"])) for r in rows], np.array([r["toxic"] for r in rows], float), len(cues))
     text_at, added = docs.columns.index("text"), free_name(docs, "toxicity")
 
