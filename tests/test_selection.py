@@ -88,3 +88,8 @@ def test_selection_is_top_twenty_of_ranking(spark, sf01):
         top = part.sort_values("rank").head(20).feature.tolist()
         got = chosen[(chosen.symbol == sym) & (chosen.timeframe == tf)].sort_values("rank").feature.tolist()
         assert got == top
+
+
+def test_rows_are_not_copied_for_each_feature(spark, sf01):
+    scores = tj.feature_scores(trainable_of(spark, sf01))
+    assert "Generate" not in scores._jdf.queryExecution().optimizedPlan().toString()
