@@ -108,6 +108,15 @@ def test_tree_reports_equal_plain_sums(spark, tables, ensemble):
     assert len(voted) == total and ((voted["p_oob"] > 0.5) == voted["label"]).sum() == right
 
 
+def test_folds_share_one_copy_of_the_training_rows(spark, ensemble):
+    stored = spark.read.parquet(f"{ensemble.root}/rows")
+    labelled = spark.read.parquet(f"{ensemble.root}/labelled")
+    assert stored.count() == labelled.count() < ensemble.train.count()
+    sizes = {r.fold: r["count"] for r in ensemble.train.where("symbol = 'TUNDR/USDC'").groupBy("fold").count().collect()}
+    n = stored.where("symbol = 'TUNDR/USDC'").count()
+    assert sizes == {0: n} | {k: n - (6 - k) * (n // 6) for k in range(1, 6)}
+
+
 def test_saved_models_score_new_bars_without_training(spark, tables, small, tmp_path, monkeypatch):
     runs = str(tmp_path / "runs")
     config = {r.symbol: r for r in model_jobs.training_run(spark, tables, runs, most_bars=900).collect()}
