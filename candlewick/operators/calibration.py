@@ -13,8 +13,9 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from candlewick.operators.evaluation import AUC_BUCKETS
-
+# Slices of the score range that are settled apart: enough to spread a group with most
+# rows, and few, as each costs a call however few scores it holds.
+SLICES = 32
 STEP_COLUMNS = ("p_from", "p_to", "n_rows", "positives")
 
 
@@ -40,7 +41,7 @@ def calibration_steps(scored: DataFrame, group: Sequence[str], score: str = "p",
     counts = scored.where(F.abs(s) < float("inf")).groupBy(*group, s.alias("p_from")).agg(
         F.count(F.lit(1)).alias("n_rows"), F.count_if(F.col(label) == 1).alias("positives")
     )
-    part = F.floor(F.least(F.greatest(F.col("p_from"), F.lit(0.0)), F.lit(1.0)) * (AUC_BUCKETS - 1)).alias("part")
+    part = F.floor(F.least(F.greatest(F.col("p_from"), F.lit(0.0)), F.lit(1.0)) * SLICES).alias("part")
     columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in scored.select(*group).schema)
 
     def settle(rows: pd.DataFrame) -> pd.DataFrame:

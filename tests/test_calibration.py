@@ -10,6 +10,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from pyspark.sql import functions as F
+
+from candlewick.operators import calibration
 from candlewick.operators.calibration import calibration_steps, rising_steps
 from candlewick.operators.version_match import uneven_split_chance
 
@@ -45,6 +48,19 @@ def test_slices_of_the_score_range_meet_in_one_fit(spark):
     assert found[found["name"] == "b"][["p_from", "n_rows", "calibrated"]].values.tolist() == [[0.4, 1, 0]]
 
 
+def test_calls_do_not_grow_with_the_scores(spark, monkeypatch):
+    calls = spark.sparkContext.accumulator(0)
+
+    def counted(rows):
+        calls.add(1)
+        return rising_steps(rows)
+
+    monkeypatch.setattr(calibration, "rising_steps", counted)
+    scored = spark.range(4000).selectExpr("'a' AS name", "id / 4000 AS p", "int(id % 3 = 0) AS label")
+    assert calibration_steps(scored, ["name"]).agg(F.sum("n_rows")).first()[0] == 4000
+    assert calls.value <= 100
+
+
 @pytest.mark.parametrize("a,b", [(0, 0), (0, 1), (3, 3), (9, 2), (0, 12), (480, 531), (1200, 1201)])
 def test_uneven_split_chance(a, b):
     n = a + b
