@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from candlewick.operators.indicators import with_indicators
 from candlewick.plans import bar_jobs, signal_jobs
 from candlewick.sources.bar_feed import clean_bars
@@ -20,6 +22,15 @@ def test_indicator_chain_shuffles_once_on_the_series(spark, sf01):
     assert "EvalPython" not in plan
 
 
+def test_a_task_holds_few_series_however_many_there_are(spark):
+    feed = spark.range(80).selectExpr(
+        "concat('S', id) AS symbol", "if(id % 2 = 0, '1h', '4h') AS timeframe", "timestamp_seconds(id * 3600) AS open_time", "id AS ingest_seq",
+        "1.0D AS open", "1.0D AS high", "1.0D AS low", "1.0D AS close", "1.0D AS volume",
+    )
+    rows = with_indicators(clean_bars(feed)).withColumn("part", F.spark_partition_id()).toPandas()
+    assert len(rows) == 80 and rows["part"].value_counts().max() <= 8
+
+
 def test_labelled_table_has_no_python_and_reads_only_needed_columns(spark, sf01):
     plan = _plan(bar_jobs.labelled_of(spark, sf01))
     assert "EvalPython" not in plan
