@@ -15,6 +15,7 @@ from candlewick.operators import labelling as lb
 from candlewick.plans import models as md
 from candlewick.plans.bar_jobs import clean_bars_of, persist_partitioned
 from candlewick.session import scratch_path
+from candlewick.sources.bar_feed import by_series
 
 SERIES = list(SERIES_KEYS)
 BY_LENGTH = [*SERIES, "max_bars"]
@@ -44,11 +45,11 @@ def _as_series(rows: DataFrame) -> DataFrame:
 def history_length_comparison(spark: SparkSession, tables: str, lengths: Sequence[int] = HISTORY_LENGTHS) -> DataFrame:
     """Accuracy and AUC on the last walk-forward block for each length of training history."""
     bars = persist_partitioned(spark, clean_bars_of(spark, tables), "bars")
-    labelled = persist_partitioned(spark, lb.trainable(lb.labelled_from_bars(bars)), "labelled")
+    labelled = persist_partitioned(spark, lb.trainable(lb.labelled_from_bars(by_series(bars))), "labelled")
     judged = fo.with_blocks(labelled).where(F.col("block") == fo.N_SPLITS)
     starts = judged.groupBy(*SERIES).agg(F.min("open_time").alias("start"))
-    history = persist_partitioned(spark, histories(bars, starts, lengths), "histories")
-    ens = md.fit_ensemble(_as_series(history), scratch_path(spark, "length-models"), folds=(0,), min_rows=1)
+    history = persist_partitioned(spark, histories(by_series(bars), starts, lengths), "histories")
+    ens = md.fit_ensemble(by_series(_as_series(history)), scratch_path(spark, "length-models"), folds=(0,), min_rows=1)
 
     rows = judged.join(history.select(*BY_LENGTH).distinct(), SERIES).withColumn("own", F.struct(*BY_LENGTH))
     rows = de.with_feature_array(_as_series(rows), ens.layout).withColumn("fold", F.lit(0)).withColumn("rid", F.col("open_time"))

@@ -108,6 +108,21 @@ def test_tree_reports_equal_plain_sums(spark, tables, ensemble):
     assert len(voted) == total and ((voted["p_oob"] > 0.5) == voted["label"]).sum() == right
 
 
+def test_jobs_fit_only_the_models_and_folds_they_need(spark, tables, ensemble, tmp_path):
+    bars = clean_bars(spark.read.parquet(f"{tables}/bar_feed.parquet"))
+    root = str(tmp_path / "store")
+    held_out = models.fit_ensemble(bars, root, models=["extra_trees"], folds=[4, 5])
+    assert held_out.random_forest is None and held_out.gradient_boost is None
+    assert {r.fold for r in held_out.groups.collect()} == {4, 5}
+    assert not [p.name for p in (tmp_path / "store").rglob("*") if p.name.startswith(("random_forest", "gradient_boost", "extra_trees-0"))]
+
+    # Fitted at different times, the trees are those of one fit, each once.
+    both = models.fit_ensemble(bars, root, models=["extra_trees"], folds=[0, 5])
+    order = ["gid", "tree", "node"]
+    expected = ensemble.extra_trees.join(both.groups, "gid", "left_semi").toPandas().sort_values(order).reset_index(drop=True)
+    assert both.extra_trees.toPandas().sort_values(order).reset_index(drop=True).equals(expected) and len(expected)
+
+
 def test_folds_share_one_copy_of_the_training_rows(spark, ensemble):
     stored = spark.read.parquet(f"{ensemble.root}/rows")
     labelled = spark.read.parquet(f"{ensemble.root}/labelled")
