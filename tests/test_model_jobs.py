@@ -193,3 +193,9 @@ def test_history_lengths_share_their_later_bars(spark, tables, small):
         for r in part.itertuples():
             assert r.n_train == labelled_from_bars(latest_n_bars(earlier, r.max_bars)).count()
     assert report["accuracy"].between(0, 1).all() and report["auc"].between(0, 1).all() and report["symbol"].nunique() == 2
+
+
+def test_stored_forests_hold_only_what_is_read(ensemble):
+    for nodes in (ensemble.random_forest, ensemble.extra_trees):
+        assert "weight" not in nodes.columns
+        assert nodes.where("(feature IS NULL) = (p IS NULL)").isEmpty()
