@@ -199,3 +199,9 @@ def test_stored_forests_hold_only_what_is_read(ensemble):
     for nodes in (ensemble.random_forest, ensemble.extra_trees):
         assert "weight" not in nodes.columns
         assert nodes.where("(feature IS NULL) = (p IS NULL)").isEmpty()
+
+
+def test_out_of_bag_votes_copy_no_row_for_its_folds(spark, tables, ensemble):
+    for job in (model_jobs.forest_oob_accuracy, model_jobs.forest_oob_votes):
+        plan = job(spark, tables)._jdf.queryExecution().optimizedPlan().toString()
+        assert "explode" not in plan and plan.count("block") > 0
