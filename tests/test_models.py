@@ -77,6 +77,22 @@ def test_forest_does_not_depend_on_partitioning(spark, planted):
     assert np.allclose(a.thr.fillna(0), b.thr.fillna(0)) and np.allclose(a.p, b.p)
 
 
+@pytest.mark.parametrize("in_order", [False, True])
+def test_random_cuts_sum_the_rows_on_the_left_of_each_node(in_order):
+    rng = np.random.default_rng(3)
+    x, w = rng.normal(size=(3, 50)), rng.random(90)
+    wy, row = w * (rng.random(90) < 0.3), rng.integers(0, 50, 90)
+    feature, size, place = np.array([2, 0, 1]), np.array([40, 1, 49]), np.array([0.3, 0.5, 0.9])
+    lw, ly, ln, cut = fr._random_cuts(feature * 50, size, row, w, wy, x.ravel(), place, in_order)
+    start = 0
+    for k, n in enumerate(size):
+        own = slice(start, start + n)
+        values, start = x[feature[k], row[own]], start + n
+        assert cut[k, 0] == pytest.approx(values.min() + place[k] * (values.max() - values.min()))
+        left = values <= cut[k, 0]
+        assert [lw[k, 0], ly[k, 0], ln[k, 0]] == pytest.approx([w[own][left].sum(), wy[own][left].sum(), left.sum()])
+
+
 def test_out_of_bag_rows_were_left_out(spark, planted):
     train, _ = planted
     small = fr.TreeParams(n_trees=15, max_depth=4, min_leaf=20, min_split=50, n_candidates=4, seed=42)
